@@ -18,11 +18,17 @@ def label_and_split(runs: DataFrame, target: str = "top3", test_year: int = 2023
             .withColumn("split", F.when(F.col("year") < test_year, "train").otherwise("test")))
 
 
-def run_key():
-    """A run's own values: the key its holdout membership is hashed from."""
-    cols = ["race_id", "horse", "horse_no", "race_date", "finish", "odds", "weight_carried", "final_3f",
-            "going", "surface", "distance", "jockey", "race_class", "meeting", "sex", "age"]
-    return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in cols])
+RUN_VALUE_COLUMNS = ["race_id", "horse", "horse_no", "race_date", "finish", "odds", "weight_carried", "final_3f",
+                     "going", "surface", "distance", "jockey", "race_class", "meeting", "sex", "age"]
+
+
+def run_hash() -> F.Column:
+    """A hash of a run's own values; with (race_id, horse) it tells apart differing rows of one horse in one race."""
+    return F.xxhash64(*[F.col(c) for c in RUN_VALUE_COLUMNS])
+
+
+def with_run_hash(runs: DataFrame) -> DataFrame:
+    return runs if "_rh" in runs.columns else runs.withColumn("_rh", run_hash())
 
 
 def holdout_set(runs: DataFrame, seed: int = 42, holdout_fraction: float = 0.2) -> DataFrame:
@@ -30,7 +36,9 @@ def holdout_set(runs: DataFrame, seed: int = 42, holdout_fraction: float = 0.2)
 
     Unlike randomSplit, membership never depends on partitioning or on other rows.
     """
-    b = hash_bucket(run_key(), 100, seed)
+    runs = with_run_hash(runs)
+    key = F.concat_ws("|", F.col("race_id").cast("string"), F.col("horse"), F.col("_rh").cast("string"))
+    b = hash_bucket(key, 100, seed)
     return runs.withColumn("set", F.when(b < int(round(holdout_fraction * 100)), "holdout").otherwise("fit"))
 
 
