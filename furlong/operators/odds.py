@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,12 +83,21 @@ def odds_drift(snapshots: DataFrame) -> DataFrame:
                       (F.col("last_odds") / F.col("first_odds")).alias("drift_ratio"), "captures")
 
 
-def late_captures(snapshots: DataFrame, delay_seconds: int = 3600, bucket_seconds: int = 3600) -> DataFrame:
+def _epoch_micros(ts) -> int:
+    """Microseconds since the epoch of a zone-less timestamp, read as UTC like the session."""
+    if isinstance(ts, int):
+        return ts
+    return (ts.replace(tzinfo=None) - datetime(1970, 1, 1)) // timedelta(microseconds=1)
+
+
+def late_captures(snapshots: DataFrame, delay_seconds: int = 3600, bucket_seconds: int = 3600,
+                  carried_max=None) -> DataFrame:
     """Flags rows whose captured_at is more than `delay_seconds` before the greatest captured_at of
     rows received strictly earlier: the rows a one-hour event-time watermark would be behind.
 
     The running maximum is split by arrival-time buckets: within a bucket a window over the
     bucket, across buckets a prefix over a table with one row per bucket. No task sees all rows.
+    `carried_max` is the greatest captured_at of rows that arrived before these (for a stream).
     """
     rows = snapshots.dropDuplicates()
     recv = F.unix_micros(F.col("received_at").cast("timestamp"))
@@ -98,11 +109,17 @@ def late_captures(snapshots: DataFrame, delay_seconds: int = 3600, bucket_second
     before = Window.orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = buckets.withColumn("_prev_max", F.max("_bmax").over(before)).select("_bk", "_prev_max")
     rows = rows.join(offsets, "_bk")
-    seen = F.greatest(F.col("_in_max"), F.col("_prev_max"))
+    carried = F.lit(None).cast("long") if carried_max is None else F.lit(_epoch_micros(carried_max))
+    seen = F.greatest(F.col("_in_max"), F.col("_prev_max"), carried)
     late = F.coalesce(F.col("_c") < seen - F.lit(delay_seconds * 1_000_000), F.lit(False))
     return rows.withColumn("is_late", late).drop("_r", "_c", "_bk", "_in_max", "_prev_max")
 
 
+def late_partials(flagged: DataFrame) -> DataFrame:
+    """Per capture day: rows, late rows and the largest delay; these add up across batches."""
+    return late_report(flagged)
+
+
 def late_report(flagged: DataFrame) -> DataFrame:
     """Per capture day: distinct rows, late rows and the largest arrival delay in whole seconds."""
     delay = F.unix_timestamp(F.col("received_at").cast("timestamp")) - F.unix_timestamp(F.col("captured_at").cast("timestamp"))
