@@ -9,11 +9,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 WAREHOUSE_CONF = "furlong.warehouse.dir"
+ROOT_CONF = "furlong.checkpoint.root"
 
 
-def build_session(master: str | None = None, app: str = "furlong", shuffle_partitions: int | None = None) -> SparkSession:
+def build_session(master: str | None = None, app: str = "furlong", shuffle_partitions: int | None = None,
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """A session with AQE on, the UI off and UTC time, for jobs and tests."""
     b = SparkSession.builder.appName(app)
+    if checkpoint_dir:
+        b = b.config("spark.checkpoint.dir", checkpoint_dir)
     if master:
         b = b.master(master)
     b = (b.config("spark.ui.enabled", "false")
@@ -32,20 +36,23 @@ def build_session(master: str | None = None, app: str = "furlong", shuffle_parti
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names; a fresh local one only in local mode."""
-    conf = spark.sparkContext.getConf()
-    root = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder the cluster names in spark.checkpoint.dir (or set on the
+    context); only in local mode, when none is set, a stable local folder."""
+    resolved = spark.conf.get(ROOT_CONF, None)
+    if resolved:
+        return resolved
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            return current
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs on a cluster")
-        root = tempfile.mkdtemp(prefix="furlong-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        # Local mode only: the one machine is the whole cluster, and a stable folder lets
+        # trained models be reused across runs.
+        root = os.path.join(tempfile.gettempdir(), "furlong-checkpoints")
+        os.makedirs(root, exist_ok=True)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    spark.conf.set(ROOT_CONF, root)
     return root
 
 
@@ -65,3 +72,34 @@ def fresh_path(spark: SparkSession, name: str) -> str:
 
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (for Arrow batch kernels), once per context.
+
+    The package is zipped beside the warehouse when that is a local folder, else on the
+    driver, and added with addPyFile, which copies it to every executor.
+    """
+    import furlong
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(furlong.__file__))
+    base = warehouse(spark)
+    local = base.startswith("/") or base.startswith("file:")
+    folder = (base.replace("file:", "", 1) if local else tempfile.mkdtemp(prefix="furlong-pkg-"))
+    os.makedirs(folder, exist_ok=True)
+    target = os.path.join(folder, f"furlong-{uuid.uuid4().hex[:8]}.zip")
+    import zipfile
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for dirpath, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(dirpath, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
