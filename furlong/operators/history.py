@@ -60,41 +60,87 @@ def prior_form(runs: DataFrame, entity: str = "horse", bad=BAD_GOING) -> DataFra
     return history_features(runs, entity, bad).select(*runs.columns, *PRIOR_FORM_COLUMNS)
 
 
-def history_features(runs: DataFrame, entity: str = "horse", bad=BAD_GOING) -> DataFrame:
-    """Every prior-start feature in one pass over one window.
+def _prev_struct():
+    """The previous-start candidate: latest key, then smallest finish, then a known closing time.
 
-    When several rows share the latest earlier key, the previous start is the one with the
-    smallest finish, then a known closing time, then the larger one (presence flags come before
-    nullable fields, so the choice does not depend on how NULLs order). bad_tracks_avg_rank is set only on bad-going runs, and
-    diff_rank_bad_vs_overall is taken before any imputation (0.0 when either mean is missing).
+    Presence flags come before nullable fields, so the choice does not depend on NULL ordering.
     """
-    prior = prior_frame(entity)
-    is_bad = bad_going_flag("going", bad)
-    prev = F.max(F.struct(
+    return F.struct(
         F.col("_ok"), (-F.col("finish")).alias("nf"),
         F.col("final_3f").isNotNull().alias("f3_known"), F.col("final_3f"),
         F.col("race_class").isNotNull().alias("rc_known"), F.col("race_class"),
-        F.col("race_date"))).over(prior)
-    df = with_order_key(runs).withColumn("is_bad_track", is_bad).withColumn("_prev", prev)
-    days = F.datediff(F.col("race_date"), F.col("_prev.race_date"))
-    bad_avg = F.avg(F.when(F.col("is_bad_track") == 1, F.col("finish"))).over(prior)
+        F.col("race_date"))
+
+
+def _partials() -> dict:
+    """Decomposable aggregates of earlier starts; each level computes them, then they combine."""
+    bad_finish = F.when(F.col("is_bad_track") == 1, F.col("finish"))
+    return {
+        "prev": F.max(_prev_struct()),
+        "n": F.count(F.lit(1)),
+        "fsum": F.sum("finish"), "fcnt": F.count("finish"),
+        "bad": F.sum("is_bad_track"),
+        "bsum": F.sum(bad_finish), "bcnt": F.count(bad_finish),
+        "f3min": F.min("final_3f"),
+    }
+
+
+# How totals of earlier days combine along a horse's days.
+_ACROSS_DAYS = {"prev": F.max, "f3min": F.min}
+
+
+def history_features(runs: DataFrame, entity: str = "horse", bad=BAD_GOING) -> DataFrame:
+    """Every prior-start feature, from the horse's runs with a strictly smaller (race_date, race_id).
+
+    Two levels keep any one horse from landing whole in one task:
+    - within a day: a window over (horse, race_date) ordered by race id, frame ending one below,
+      gives the same-day earlier races;
+    - across days: runs are aggregated per (horse, race_date), and a window over the horse's
+      days (one row per calendar day, however many runs) gives the totals of earlier days.
+    The two are joined on (horse, race_date) and combined: counts and sums add, the latest
+    previous start and the best time take extremes.
+
+    bad_tracks_avg_rank is set only on bad-going runs; diff_rank_bad_vs_overall is taken before
+    any imputation (0.0 when either mean is missing).
+    """
+    # One shuffle by (horse, day) feeds both levels: the same-day window and the per-day
+    # aggregate reuse it, so the input is computed once.
+    df = (with_order_key(runs).withColumn("is_bad_track", bad_going_flag("going", bad))
+          .repartition(entity, "race_date"))
+    same_day = Window.partitionBy(entity, "race_date").orderBy("race_id").rangeBetween(Window.unboundedPreceding, -1)
+    parts = _partials()
+    days = df.groupBy(entity, "race_date").agg(*[e.alias(f"_t_{k}") for k, e in parts.items()])
+    df = df.select("*", *[e.over(same_day).alias(f"_s_{k}") for k, e in parts.items()])
+    earlier = Window.partitionBy(entity).orderBy("race_date").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(entity, "race_date", *[
+        _ACROSS_DAYS.get(k, F.sum)(f"_t_{k}").over(earlier).alias(f"_d_{k}") for k in parts])
+    df = df.join(days, [entity, "race_date"], "left")
+
+    def total(k):
+        return F.coalesce(F.col(f"_s_{k}"), F.lit(0)) + F.coalesce(F.col(f"_d_{k}"), F.lit(0))
+
+    prev = F.greatest(F.col("_s_prev"), F.col("_d_prev"))
+    df = df.withColumn("_prev", prev)
+    days_gap = F.datediff(F.col("race_date"), F.col("_prev.race_date"))
+    fcnt, bcnt = total("fcnt"), total("bcnt")
     df = (df.withColumn("last_finish_order", (-F.col("_prev.nf")).cast("int"))
           .withColumn("has_prev_race_data", F.col("_prev").isNotNull().cast("int"))
           .withColumn("last_final_3f", F.col("_prev.final_3f"))
           .withColumn("has_last_final_3f", F.col("last_final_3f").isNotNull().cast("int"))
           .withColumn("last_race_date", F.col("_prev.race_date"))
-          .withColumn("days_since_last_race", days)
-          .withColumn("interval_category", rest_interval_category(days))
+          .withColumn("days_since_last_race", days_gap)
+          .withColumn("interval_category", rest_interval_category(days_gap))
           .withColumn("is_debut", F.col("_prev").isNull().cast("int"))
           .withColumn("last_class", F.col("_prev.race_class"))
-          .withColumn("all_tracks_avg_rank", F.avg("finish").over(prior))
-          .withColumn("bad_tracks_count", F.coalesce(F.sum("is_bad_track").over(prior), F.lit(0)).cast("long"))
+          .withColumn("all_tracks_avg_rank", F.when(fcnt > 0, total("fsum") / fcnt))
+          .withColumn("bad_tracks_count", total("bad").cast("long"))
           .withColumn("has_bad_track_exp", (F.col("bad_tracks_count") >= 2).cast("int"))
-          .withColumn("bad_tracks_avg_rank", F.when(F.col("is_bad_track") == 1, bad_avg))
-          .withColumn("best_final_3f", F.min("final_3f").over(prior))
-          .withColumn("start_no", (F.count(F.lit(1)).over(prior) + 1).cast("long")))
+          .withColumn("bad_tracks_avg_rank", F.when((F.col("is_bad_track") == 1) & (bcnt > 0), total("bsum") / bcnt))
+          .withColumn("best_final_3f", F.least(F.col("_s_f3min"), F.col("_d_f3min")))
+          .withColumn("start_no", (total("n") + 1).cast("long")))
     diff = F.coalesce(F.col("bad_tracks_avg_rank") - F.col("all_tracks_avg_rank"), F.lit(0.0))
-    return df.withColumn("diff_rank_bad_vs_overall", diff).drop("_prev", "_ok")
+    helpers = [c for c in df.columns if c.startswith(("_s_", "_d_"))] + ["_prev", "_ok"]
+    return df.withColumn("diff_rank_bad_vs_overall", diff).drop(*helpers)
 
 
 def column_mean(df: DataFrame, column: str, alias: str, where: Column | None = None) -> DataFrame:
