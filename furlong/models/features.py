@@ -29,3 +29,27 @@ def feature_table(runs: DataFrame, target: str = "top3", test_year: int = 2023)
            .withColumn("label", finish_label("finish", target))
            .withColumn("split", F.when(F.col("year") < test_year, "train").otherwise("test")))
     return out.select(*KEY, "year", "_rh", *FEATURES, "label", "split")
+
+
+def feature_names() -> list[str]:
+    """The 17 model features, numeric first."""
+    return list(FEATURES)
+
+
+def categorical_feature_names() -> list[str]:
+    """The 11 categorical features."""
+    return list(CATEGORICAL_FEATURES)
+
+
+def select_features(df: DataFrame, features: list[str] | None = None, strict: bool = True,
+                    keep: tuple = ("race_id", "horse", "label")) -> DataFrame:
+    """Identifiers and label beside the model features (the 17, or a caller's list).
+
+    strict=True fails on a missing feature; strict=False skips it.
+    """
+    wanted = list(features or FEATURES)
+    missing = [c for c in wanted if c not in df.columns]
+    if missing and strict:
+        raise ValueError(f"missing feature columns: {missing}")
+    present = [c for c in wanted if c in df.columns]
+    return df.select(*[c for c in keep if c in df.columns], *present)

@@ -168,3 +168,19 @@ def test_stop_round_waits_for_patience():
     trials = tuning.draw_trials(30, 42)
     assert all(0.001 <= t.learning_rate <= 0.3 and 4 <= t.depth <= 10 and 1 <= t.l2 <= 10 and 100 <= t.iterations <= 1000
                for t in trials)
+
+
+def test_tuning_reports_every_trial_and_one_best(spark, tiny):
+    from furlong.models.boosting import BoostParams
+    df, _, _, _, _ = tiny
+    rows = df.select(F.col("id").alias("race_id"), F.col("id").cast("string").alias("horse"), F.col("id").alias("_rh"),
+                     "label", *[F.col(c).alias(m) for c, m in zip(COLS, ["c0", "c1", "c2", "c3"])])
+    inputs = ["c0", "c1", "c2", "c3"]
+    rows = VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
+    trials = [BoostParams(iterations=6, depth=2, learning_rate=0.3, l2=1.0),
+              BoostParams(iterations=5, depth=3, learning_rate=0.1, l2=2.0)]
+    out = tuning.tune(spark, rows.filter("race_id % 5 != 0"), rows.filter("race_id % 5 = 0"),
+                      trials=trials, inputs=inputs).collect()
+    assert [r.trial for r in sorted(out, key=lambda r: r.trial)] == [0, 1]
+    assert sum(r.best for r in out) == 1
+    assert all(0.0 <= r.holdout_f1 <= 1.0 for r in out)
