@@ -59,14 +59,26 @@ def favourite_changes(snapshots: DataFrame) -> DataFrame:
                               ((e["win_odds"] == acc["win_odds"]) & (e["horse_no"] < acc["horse_no"])),
                               F.struct(e["win_odds"].alias("win_odds"), e["horse_no"].alias("horse_no")))
         .otherwise(acc))
-    caps = caps.withColumn("favourite", fav["horse_no"]).filter(F.col("favourite").isNotNull())
-    w = Window.partitionBy("race_id").orderBy("captured_at")
-    changed = (F.lag("favourite").over(w).isNotNull() & (F.lag("favourite").over(w) != F.col("favourite"))).cast("int")
-    return (caps.withColumn("_chg", changed).groupBy("race_id").agg(
-        F.count(F.lit(1)).alias("captures"),
-        F.min(F.struct("captured_at", "favourite"))["favourite"].alias("first_favourite"),
-        F.max(F.struct("captured_at", "favourite"))["favourite"].alias("last_favourite"),
-        F.sum("_chg").cast("long").alias("changes")))
+    caps = (caps.withColumn("favourite", fav["horse_no"]).filter(F.col("favourite").isNotNull())
+            .withColumn("_day", F.to_date("captured_at")))
+    # Two levels, so no race lands whole in one task: changes between consecutive captures of a
+    # day come from a window over (race, day); each day's first favourite is then compared with
+    # the previous day's last one over a table with one row per race and day.
+    in_day = Window.partitionBy("race_id", "_day").orderBy("captured_at")
+    prev = F.lag("favourite").over(in_day)
+    changed = (prev.isNotNull() & (prev != F.col("favourite"))).cast("int")
+    days = caps.withColumn("_chg", changed).groupBy("race_id", "_day").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("_chg").alias("_c"),
+        F.min(F.struct("captured_at", "favourite"))["favourite"].alias("_first"),
+        F.max(F.struct("captured_at", "favourite"))["favourite"].alias("_last"))
+    across = Window.partitionBy("race_id").orderBy("_day")
+    before = F.lag("_last").over(across)
+    days = days.withColumn("_c", F.col("_c") + (before.isNotNull() & (before != F.col("_first"))).cast("int"))
+    return days.groupBy("race_id").agg(
+        F.sum("_n").alias("captures"),
+        F.min(F.struct("_day", "_first"))["_first"].alias("first_favourite"),
+        F.max(F.struct("_day", "_last"))["_last"].alias("last_favourite"),
+        F.sum("_c").cast("long").alias("changes"))
 
 
 def odds_drift(snapshots: DataFrame) -> DataFrame:
