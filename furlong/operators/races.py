@@ -14,8 +14,14 @@ def field_size(runs: DataFrame, race: str = "race_id") -> DataFrame:
 
 
 def with_field_size(runs: DataFrame, race: str = "race_id") -> DataFrame:
-    """Each run with its race's field size, as a window over the race."""
-    return runs.withColumn("field_size", F.count(F.lit(1)).over(Window.partitionBy(race)))
+    """Each run with its race's field size (a NULL race id counts as one race).
+
+    A partial count joined back rather than a window over the race: the count combines
+    map-side, and AQE can split a hot race in the join, which it cannot do for a window.
+    """
+    sizes = runs.groupBy(F.col(race).alias("_race")).agg(F.count(F.lit(1)).alias("field_size"))
+    return (runs.join(sizes, F.col(race).eqNullSafe(F.col("_race")), "left")
+            .select(*[runs[c] for c in runs.columns], "field_size"))
 
 
 def distinct_field_sizes(runs: DataFrame, n: int = 10) -> DataFrame:
