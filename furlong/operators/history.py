@@ -1,10 +1,9 @@
 """Point-in-time features from each horse's earlier starts.
 
-A horse's earlier starts are its clean runs with a strictly smaller (race_date, race_id). All
-prior-row features use one window partitioned by horse and ordered by a single packed key
-(days since epoch * 10^14 + race_id), with a RANGE frame ending one below the current key, so
-rows sharing a date and race id never see each other. Spark plans every feature below as one
-exchange, one sort and one Window operator.
+A horse's earlier starts are its clean runs with a strictly smaller (race_date, race_id). They
+are gathered in two levels, earlier races the same day and totals of earlier days, so a horse
+holding a large share of all runs is spread over many tasks (see history_features). The latest
+earlier start is chosen by a single packed key (days since epoch * 10^14 + race_id).
 
 History is whatever survived cleaning, so a "previous start" skips jump races and
 non-finishes.
@@ -27,15 +26,6 @@ def order_key(date_col: str = "race_date", race_col: str = "race_id") -> Column:
     return days * F.lit(ORDER_SCALE) + F.col(race_col)
 
 
-def history_window(entity: str = "horse") -> Window:
-    return Window.partitionBy(entity).orderBy("_ok")
-
-
-def prior_frame(entity: str = "horse") -> Window:
-    """Strictly earlier starts of the same entity."""
-    return history_window(entity).rangeBetween(Window.unboundedPreceding, -1)
-
-
 def with_order_key(runs: DataFrame) -> DataFrame:
     return runs.withColumn("_ok", order_key())
 
