@@ -138,3 +138,30 @@ def late_report(flagged: DataFrame) -> DataFrame:
     return flagged.groupBy(F.to_date("captured_at").alias("capture_date")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_if("is_late").alias("late_rows"),
         F.max(delay).cast("long").alias("max_delay_seconds"))
+
+
+# Drift bands of last / first captured odds: shortened below 0.9, steady to 1.1, drifted above.
+DRIFT_BANDS = [(0.9, "shortened"), (1.1, "steady")]
+DRIFT_TOP_LABEL = "drifted"
+
+
+def drift_band(ratio: str = "drift_ratio"):
+    band = F.when(F.col(ratio) < DRIFT_BANDS[0][0], DRIFT_BANDS[0][1])
+    for edge, label in DRIFT_BANDS[1:]:
+        band = band.when(F.col(ratio) <= edge, label)
+    return band.when(F.col(ratio).isNotNull(), DRIFT_TOP_LABEL)
+
+
+def drift_vs_result(drift: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per drift band: runners that finished, top-3 finishes, the top-3 rate and the mean ratio.
+
+    Runners are matched by (race id, horse number); both sides are one row per runner, so the
+    join is a plain shuffle join with keys no larger than a race's field.
+    """
+    finished = runs.select("race_id", "horse_no", "finish").filter(F.col("horse_no").isNotNull())
+    joined = drift.join(finished, ["race_id", "horse_no"])
+    return (joined.groupBy(drift_band().alias("band")).agg(
+        F.count(F.lit(1)).alias("runners"), F.count_if(F.col("finish") <= 3).alias("top3"),
+        F.avg("drift_ratio").alias("mean_drift_ratio"))
+        .withColumn("top_three_rate", F.col("top3") / F.col("runners"))
+        .select("band", "runners", "top3", "top_three_rate", "mean_drift_ratio"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furlong.functions import trimmed_int
@@ -119,3 +119,26 @@ def horse_name_lookup(scores: DataFrame, raw: DataFrame) -> DataFrame:
     out = scores.select("method", "race_id", "horse_no", "horse").join(names, ["race_id", "horse_no"], "left")
     agrees = F.when(F.col("result_horse").isNotNull(), F.col("result_horse") == F.col("horse"))
     return out.select("method", "race_id", "horse_no", "result_horse", agrees.alias("agrees"))
+
+
+def venue_of(race_id: str = "race_id"):
+    """The venue code: digits 5-8 of the 14-digit race id (year, venue, meeting, day, race)."""
+    return (F.col(race_id) / F.lit(10 ** 6)).cast("long") % F.lit(10 ** 4)
+
+
+def jockey_track_affinity(runs: DataFrame, min_rides: int = 1) -> DataFrame:
+    """Per jockey and venue: rides, top-3 finishes and rate, the jockey's rate at all venues and
+    the lift (venue rate minus overall rate), for pairs with at least `min_rides` rides.
+
+    Counts are a partial aggregate per (jockey, venue), so the jockey who rides in almost every
+    race is combined map-side; the overall rate is a window over that small table (a jockey has
+    one row per venue), so the runs are read once.
+    """
+    pairs = runs.groupBy("jockey", venue_of().alias("venue")).agg(
+        F.count(F.lit(1)).alias("rides"), F.count_if(F.col("finish") <= 3).alias("top3"))
+    jockey = Window.partitionBy("jockey")
+    overall = F.sum("top3").over(jockey) / F.sum("rides").over(jockey)
+    rate = F.col("top3") / F.col("rides")
+    return (pairs.withColumn("overall_rate", overall).filter(F.col("rides") >= min_rides)
+            .select("jockey", F.col("venue").cast("int").alias("venue"), "rides", "top3",
+                    rate.alias("top_three_rate"), "overall_rate", (rate - F.col("overall_rate")).alias("lift")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from furlong.operators import odds as od
+from furlong.plans.results import clean
 from furlong.sources import tables
 from furlong.sources.sinks import write_by_race
 from furlong.session import fresh_path
@@ -30,6 +31,11 @@ def odds_drift_per_runner(spark: SparkSession, root: str) -> DataFrame:
     return od.odds_drift(tables.odds_snapshots(spark, root))
 
 
+def odds_drift_vs_result(spark: SparkSession, root: str) -> DataFrame:
+    """Whether late market moves predict a top-3 finish: finishers grouped by first-to-last odds drift."""
+    return od.drift_vs_result(od.odds_drift(tables.odds_snapshots(spark, root)), clean(spark, root))
+
+
 def late_odds_report(spark: SparkSession, root: str) -> DataFrame:
     return od.late_report(od.late_captures(tables.odds_snapshots(spark, root)))
 

@@ -183,6 +183,11 @@ def interval_category_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return summaries.interval_category_outcomes(with_history(spark, root))
 
 
+def jockey_track_affinity(spark: SparkSession, root: str) -> DataFrame:
+    """Whether riders do better at some venues: each jockey's top-3 rate per venue against their own overall rate."""
+    return summaries.jockey_track_affinity(clean(spark, root))
+
+
 def class_moves(spark: SparkSession, root: str) -> DataFrame:
     return summaries.class_moves(with_history(spark, root))
 
