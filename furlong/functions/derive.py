@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from furlong.schema import (
-    AGE_HIGH_LABEL, AGE_LOW_LABEL, BAD_GOING, DEBUT_LABEL, MISSING_LEVEL, REST_EDGES, REST_LABELS,
+    AGE_HIGH_LABEL, AGE_LOW_LABEL, BAD_GOING, DEBUT_LABEL, DISTANCE_EDGES, DISTANCE_LABELS, MISSING_LEVEL,
+    REST_EDGES, REST_LABELS,
 )
 
 
@@ -23,6 +24,15 @@ def rest_interval_category(days) -> Column:
     return expr.otherwise(F.lit(REST_LABELS[-1]))
 
 
+def distance_band(distance) -> Column:
+    """Right-closed distance bands (sprint to extended); a missing distance has no band."""
+    d = _col(distance)
+    expr = F.when(d.isNull(), F.lit(None).cast("string"))
+    for edge, label in zip(DISTANCE_EDGES, DISTANCE_LABELS):
+        expr = expr.when(d <= edge, F.lit(label))
+    return expr.otherwise(F.lit(DISTANCE_LABELS[-1]))
+
+
 def age_category(age) -> Column:
     """Right-closed age buckets: at most 2, each year 3 to 6, then above 6; NULL stays NULL."""
     a = _col(age)

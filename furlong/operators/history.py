@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from furlong.functions import bad_going_flag, rest_interval_category
+from furlong.functions import bad_going_flag, distance_band, rest_interval_category
 from furlong.schema import BAD_GOING
 
 ORDER_SCALE = 10 ** 14
@@ -79,6 +79,29 @@ def _partials() -> dict:
 _ACROSS_DAYS = {"prev": F.max, "f3min": F.min}
 
 
+def earlier_totals(df: DataFrame, keys: list[str], parts: dict, across: dict = _ACROSS_DAYS) -> DataFrame:
+    """Each row with aggregates `parts` over the rows of the same `keys` and a strictly smaller
+    (race_date, race_id): `_s_<name>` from earlier races the same day, `_d_<name>` from earlier
+    days (either is NULL when there are none). Combine the two by addition, or by `across`.
+
+    One shuffle by (keys, day) feeds both levels: the same-day window and the per-day aggregate
+    reuse it. The window over days runs on a table with one row per key and calendar day.
+    """
+    df = df.repartition(*keys, "race_date")
+    same_day = Window.partitionBy(*keys, "race_date").orderBy("race_id").rangeBetween(Window.unboundedPreceding, -1)
+    days = df.groupBy(*keys, "race_date").agg(*[e.alias(f"_t_{k}") for k, e in parts.items()])
+    df = df.select("*", *[e.over(same_day).alias(f"_s_{k}") for k, e in parts.items()])
+    earlier = Window.partitionBy(*keys).orderBy("race_date").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(*keys, "race_date", *[
+        across.get(k, F.sum)(f"_t_{k}").over(earlier).alias(f"_d_{k}") for k in parts])
+    return df.join(days, [*keys, "race_date"], "left")
+
+
+def combined(k: str) -> Column:
+    """A count or sum from earlier_totals: same-day plus earlier days, 0 when neither has rows."""
+    return F.coalesce(F.col(f"_s_{k}"), F.lit(0)) + F.coalesce(F.col(f"_d_{k}"), F.lit(0))
+
+
 def history_features(runs: DataFrame, entity: str = "horse", bad=BAD_GOING) -> DataFrame:
     """Every prior-start feature, from the horse's runs with a strictly smaller (race_date, race_id).
 
@@ -87,28 +110,15 @@ def history_features(runs: DataFrame, entity: str = "horse", bad=BAD_GOING) -> D
       gives the same-day earlier races;
     - across days: runs are aggregated per (horse, race_date), and a window over the horse's
       days (one row per calendar day, however many runs) gives the totals of earlier days.
-    The two are joined on (horse, race_date) and combined: counts and sums add, the latest
-    previous start and the best time take extremes.
+    The two are joined on (horse, race_date) and combined (see earlier_totals): counts and sums
+    add, the latest previous start and the best time take extremes.
 
     bad_tracks_avg_rank is set only on bad-going runs; diff_rank_bad_vs_overall is taken before
     any imputation (0.0 when either mean is missing).
     """
-    # One shuffle by (horse, day) feeds both levels: the same-day window and the per-day
-    # aggregate reuse it, so the input is computed once.
-    df = (with_order_key(runs).withColumn("is_bad_track", bad_going_flag("going", bad))
-          .repartition(entity, "race_date"))
-    same_day = Window.partitionBy(entity, "race_date").orderBy("race_id").rangeBetween(Window.unboundedPreceding, -1)
-    parts = _partials()
-    days = df.groupBy(entity, "race_date").agg(*[e.alias(f"_t_{k}") for k, e in parts.items()])
-    df = df.select("*", *[e.over(same_day).alias(f"_s_{k}") for k, e in parts.items()])
-    earlier = Window.partitionBy(entity).orderBy("race_date").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select(entity, "race_date", *[
-        _ACROSS_DAYS.get(k, F.sum)(f"_t_{k}").over(earlier).alias(f"_d_{k}") for k in parts])
-    df = df.join(days, [entity, "race_date"], "left")
-
-    def total(k):
-        return F.coalesce(F.col(f"_s_{k}"), F.lit(0)) + F.coalesce(F.col(f"_d_{k}"), F.lit(0))
-
+    df = with_order_key(runs).withColumn("is_bad_track", bad_going_flag("going", bad))
+    df = earlier_totals(df, [entity], _partials())
+    total = combined
     prev = F.greatest(F.col("_s_prev"), F.col("_d_prev"))
     df = df.withColumn("_prev", prev)
     days_gap = F.datediff(F.col("race_date"), F.col("_prev.race_date"))
@@ -174,3 +184,30 @@ def same_day_repeats(runs: DataFrame, entity: str = "horse") -> DataFrame:
             .agg(F.countDistinct("race_id").alias("starts"),
                  F.min("race_id").alias("first_race_id"), F.max("race_id").alias("last_race_id"))
             .filter(F.col("starts") >= 2))
+
+
+DISTANCE_APTITUDE_COLUMNS = [
+    "distance_band", "band_starts", "band_avg_rank", "all_tracks_avg_rank", "diff_rank_band_vs_overall",
+]
+
+
+def distance_aptitude(runs: DataFrame, entity: str = "horse") -> DataFrame:
+    """How a horse ran at the run's distance band before: earlier starts in the band, their mean
+    finish, the mean finish of all earlier starts, and band minus overall (0.0 when either mean
+    is missing). Runs without a distance have no band and NULL band figures.
+
+    Both means come from the two-level earlier_totals, once keyed by horse and once by horse and
+    band, so neither a busy horse nor a common band gathers in one task.
+    """
+    parts = {"n": F.count(F.lit(1)), "fsum": F.sum("finish"), "fcnt": F.count("finish")}
+    df = runs.withColumn("distance_band", distance_band("distance"))
+    helpers = [f"_{lvl}_{k}" for lvl in "sd" for k in parts]
+    df = earlier_totals(df, [entity], parts)
+    df = df.withColumn("all_tracks_avg_rank", F.when(combined("fcnt") > 0, combined("fsum") / combined("fcnt")))
+    df = earlier_totals(df.drop(*helpers), [entity, "distance_band"], parts)
+    known = F.col("distance_band").isNotNull()
+    df = (df.withColumn("band_starts", F.when(known, combined("n")).cast("long"))
+          .withColumn("band_avg_rank", F.when(known & (combined("fcnt") > 0), combined("fsum") / combined("fcnt"))))
+    diff = F.coalesce(F.col("band_avg_rank") - F.col("all_tracks_avg_rank"), F.lit(0.0))
+    return (df.withColumn("diff_rank_band_vs_overall", F.when(known, diff))
+            .select(*runs.columns, *DISTANCE_APTITUDE_COLUMNS))

@@ -183,6 +183,13 @@ def interval_category_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return summaries.interval_category_outcomes(with_history(spark, root))
 
 
+def horse_distance_aptitude(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's distance band with the horse's earlier starts and mean finish in that band,
+    against its mean finish over all earlier starts: a prior-start aptitude feature."""
+    return history.distance_aptitude(clean(spark, root)).select(
+        *KEYS, "distance", *history.DISTANCE_APTITUDE_COLUMNS)
+
+
 def jockey_track_affinity(spark: SparkSession, root: str) -> DataFrame:
     """Whether riders do better at some venues: each jockey's top-3 rate per venue against their own overall rate."""
     return summaries.jockey_track_affinity(clean(spark, root))

@@ -58,6 +58,10 @@ DEBUT_LABEL = "デビュー"
 REST_EDGES = [8, 15, 35, 91, 182, 365]
 REST_LABELS = ["連闘", "中1週", "中2-4週", "1-3ヶ月", "3-6ヶ月", "6ヶ月-1年", "1年以上"]
 
+# Distance bands in metres (the SMILE scheme): upper bounds, inclusive, and their labels.
+DISTANCE_EDGES = [1300, 1899, 2100, 2700]
+DISTANCE_LABELS = ["sprint", "mile", "intermediate", "long", "extended"]
+
 # Age buckets: at most 2, then each year 3 to 6, then 7 and over.
 AGE_LOW_LABEL = "2以下"
 AGE_HIGH_LABEL = "7以上"
