@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from furlong.schema import (
-    AGE_HIGH_LABEL, AGE_LOW_LABEL, BAD_GOING, DEBUT_LABEL, DISTANCE_EDGES, DISTANCE_LABELS, MISSING_LEVEL,
+    AGE_HIGH_LABEL, AGE_LOW_LABEL, BAD_GOING, CLASS_LEVELS, DEBUT_LABEL, DISTANCE_EDGES, DISTANCE_LABELS, MISSING_LEVEL,
     REST_EDGES, REST_LABELS,
 )
 
@@ -24,6 +24,15 @@ def rest_interval_category(days) -> Column:
     return expr.otherwise(F.lit(REST_LABELS[-1]))
 
 
+def class_level(race_class) -> Column:
+    """The level of a race class (1 entry to 8 G1); an unknown or missing class has none."""
+    c = _col(race_class)
+    expr = F.when(c.isNull(), F.lit(None).cast("int"))
+    for name, level in CLASS_LEVELS.items():
+        expr = expr.when(c == name, F.lit(level))
+    return expr
+
+
 def distance_band(distance) -> Column:
     """Right-closed distance bands (sprint to extended); a missing distance has no band."""
     d = _col(distance)

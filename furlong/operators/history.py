@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from furlong.functions import bad_going_flag, distance_band, rest_interval_category
+from furlong.functions import bad_going_flag, class_level, distance_band, rest_interval_category
 from furlong.schema import BAD_GOING
 
 ORDER_SCALE = 10 ** 14
@@ -211,3 +211,17 @@ def distance_aptitude(runs: DataFrame, entity: str = "horse") -> DataFrame:
     diff = F.coalesce(F.col("band_avg_rank") - F.col("all_tracks_avg_rank"), F.lit(0.0))
     return (df.withColumn("diff_rank_band_vs_overall", F.when(known, diff))
             .select(*runs.columns, *DISTANCE_APTITUDE_COLUMNS))
+
+
+CLASS_TRANSITION_COLUMNS = ["race_class", "last_class", "class_level", "last_class_level", "class_change", "class_move"]
+
+
+def class_transitions(history: DataFrame) -> DataFrame:
+    """Each run's class against its previous start's: both levels, the change in levels and the
+    move (up, same or down). A debut, or a class outside the known order, has no move."""
+    change = class_level("race_class") - class_level("last_class")
+    move = (F.when(change > 0, F.lit("up")).when(change == 0, F.lit("same"))
+            .when(change < 0, F.lit("down")))
+    return (history.withColumn("class_level", class_level("race_class"))
+            .withColumn("last_class_level", class_level("last_class"))
+            .withColumn("class_change", change).withColumn("class_move", move))

@@ -190,6 +190,11 @@ def horse_distance_aptitude(spark: SparkSession, root: str) -> DataFrame:
         *KEYS, "distance", *history.DISTANCE_APTITUDE_COLUMNS)
 
 
+def class_transition_features(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's class move from the previous start (up, same, down) on the fixed class order."""
+    return history.class_transitions(with_history(spark, root)).select(*KEYS, *history.CLASS_TRANSITION_COLUMNS)
+
+
 def jockey_track_affinity(spark: SparkSession, root: str) -> DataFrame:
     """Whether riders do better at some venues: each jockey's top-3 rate per venue against their own overall rate."""
     return summaries.jockey_track_affinity(clean(spark, root))

@@ -58,6 +58,13 @@ DEBUT_LABEL = "デビュー"
 REST_EDGES = [8, 15, 35, 91, 182, 365]
 REST_LABELS = ["連闘", "中1週", "中2-4週", "1-3ヶ月", "3-6ヶ月", "6ヶ月-1年", "1年以上"]
 
+# Race classes from lowest to highest, with their levels; newcomer and maiden races share the
+# entry level, since neither admits a previous winner.
+CLASS_LEVELS = {
+    "新馬": 1, "未勝利": 1, "1勝クラス": 2, "2勝クラス": 3, "3勝クラス": 4,
+    "オープン": 5, "G3": 6, "G2": 7, "G1": 8,
+}
+
 # Distance bands in metres (the SMILE scheme): upper bounds, inclusive, and their labels.
 DISTANCE_EDGES = [1300, 1899, 2100, 2700]
 DISTANCE_LABELS = ["sprint", "mile", "intermediate", "long", "extended"]
