@@ -41,7 +41,9 @@ def prepared(spark: SparkSession, root: str, test_year: int = TEST_YEAR) -> Data
     """The encoded feature table with race folds and holdout sets, materialized once per session."""
     key = (spark.sparkContext.applicationId, root, test_year)
     if key not in _PREPARED:
-        table = feature_table(clean(spark, root), test_year=test_year)
+        # The encoding reads the feature table three times (training prior, level entries and
+        # the join back); writing it once keeps the history from being derived three times.
+        table = materialize(feature_table(clean(spark, root), test_year=test_year), "feature_rows")
         enc = encode(table)
         enc = splits.race_folds(enc, 3, 42)
         enc = splits.holdout_set(enc, 42)
