@@ -131,6 +131,23 @@ def test_encoding_never_sees_its_own_or_later_labels(spark):
     assert enc2[1] == pytest.approx(prior2) and enc2[3] == pytest.approx((1 + prior2) / 3)
 
 
+def test_encoding_broadcast_and_shuffle_paths_agree(spark):
+    from datetime import date
+    # Made-up runs with a missing level, a repeated run and levels on shared dates.
+    rows = [(1, "h1", 1, date(2020, 1, 1), "J", "良", 1, "train"), (1, "h1", 1, date(2020, 1, 1), "J", "良", 1, "train"),
+            (2, "h2", 2, date(2020, 1, 1), None, "重", 0, "train"), (3, "h3", 3, date(2020, 1, 2), "K", "良", 1, "train"),
+            (4, "h4", 4, date(2020, 1, 2), "J", None, 0, "train"), (5, "h5", 5, date(2021, 1, 1), "J", "重", 1, "test"),
+            (6, "h6", 6, date(2021, 1, 1), "L", "良", 0, "test"), (7, "h7", 7, date(2021, 1, 3), None, "良", 1, "test")]
+    df = spark.createDataFrame(rows, "race_id long, horse string, _rh long, race_date date, jockey string, "
+                                     "going string, label int, split string")
+    a = ordered_target_encoding(df, ["jockey", "going"])
+    b = ordered_target_encoding(df, ["jockey", "going"], broadcast_rows=0)
+    assert a.columns == b.columns
+    assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
+    got = {(r.race_id, r.jockey): r.jockey_enc for r in a.collect()}
+    assert got[(2, None)] is None and got[(6, "L")] == pytest.approx(3 / 5)
+
+
 def test_splits_do_not_depend_on_layout(spark):
     df = spark.range(20000).select(F.col("id").alias("race_id"), (F.col("id") % 97).cast("string").alias("horse"),
                                    F.col("id").alias("_rh"))
