@@ -5,6 +5,6 @@ from furlong.functions.text import (
     trimmed_double, trimmed_int, finite_or_null,
 )
 from furlong.functions.derive import (
-    age_category, bad_going_flag, class_level, distance_band, finish_label, hash_bucket, log_odds, odds_sample_weight,
+    age_category, bad_going_flag, class_level, distance_band, draw_band, finish_label, hash_bucket, log_odds, odds_sample_weight,
     rest_interval_category, scaled_weight, stringify_level,
 )

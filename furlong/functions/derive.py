@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from furlong.schema import (
-    AGE_HIGH_LABEL, AGE_LOW_LABEL, BAD_GOING, CLASS_LEVELS, DEBUT_LABEL, DISTANCE_EDGES, DISTANCE_LABELS, MISSING_LEVEL,
+    AGE_HIGH_LABEL, AGE_LOW_LABEL, BAD_GOING, CLASS_LEVELS, DEBUT_LABEL, DISTANCE_EDGES, DISTANCE_LABELS,
+    DRAW_EDGES, DRAW_LABELS, MISSING_LEVEL,
     REST_EDGES, REST_LABELS,
 )
 
@@ -42,6 +43,15 @@ def distance_band(distance) -> Column:
     return expr.otherwise(F.lit(DISTANCE_LABELS[-1]))
 
 
+def draw_band(horse_no) -> Column:
+    """Right-closed horse-number bands (inner, middle, outer); a missing number has no band."""
+    n = _col(horse_no)
+    expr = F.when(n.isNull(), F.lit(None).cast("string"))
+    for edge, label in zip(DRAW_EDGES, DRAW_LABELS):
+        expr = expr.when(n <= edge, F.lit(label))
+    return expr.otherwise(F.lit(DRAW_LABELS[-1]))
+
+
 def age_category(age) -> Column:
     """Right-closed age buckets: at most 2, each year 3 to 6, then above 6; NULL stays NULL."""
     a = _col(age)

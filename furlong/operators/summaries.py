@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from furlong.functions import trimmed_int
+from furlong.functions import distance_band, draw_band, trimmed_int
 from furlong.schema import BAD_GOING
 
 
@@ -142,3 +142,21 @@ def jockey_track_affinity(runs: DataFrame, min_rides: int = 1) -> DataFrame:
     return (pairs.withColumn("overall_rate", overall).filter(F.col("rides") >= min_rides)
             .select("jockey", F.col("venue").cast("int").alias("venue"), "rides", "top3",
                     rate.alias("top_three_rate"), "overall_rate", (rate - F.col("overall_rate")).alias("lift")))
+
+
+def draw_bias(runs: DataFrame) -> DataFrame:
+    """Per venue, surface, distance band and draw band: runners, top-3 finishes and rate, the
+    rate of all runners on that course and distance band, and the lift of the draw band.
+
+    Counts are a partial aggregate; the course totals are a window over that small table (a
+    course has at most three draw bands), so the runs are read and shuffled once.
+    """
+    course = ["venue", "surface", "distance_band"]
+    cells = runs.groupBy(venue_of().cast("int").alias("venue"), "surface",
+                         distance_band("distance").alias("distance_band"), draw_band("horse_no").alias("draw_band")).agg(
+        F.count(F.lit(1)).alias("runners"), F.count_if(F.col("finish") <= 3).alias("top3"))
+    w = Window.partitionBy(*course)
+    course_rate = F.sum("top3").over(w) / F.sum("runners").over(w)
+    rate = F.col("top3") / F.col("runners")
+    return cells.select(*course, "draw_band", "runners", "top3", rate.alias("top_three_rate"),
+                        course_rate.alias("course_rate"), (rate - course_rate).alias("lift"))

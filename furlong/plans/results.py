@@ -200,6 +200,12 @@ def jockey_track_affinity(spark: SparkSession, root: str) -> DataFrame:
     return summaries.jockey_track_affinity(clean(spark, root))
 
 
+def draw_bias_by_venue(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the draw favours some horse numbers at some courses: top-3 rate per draw band
+    against the course and distance band's rate."""
+    return summaries.draw_bias(clean(spark, root))
+
+
 def class_moves(spark: SparkSession, root: str) -> DataFrame:
     return summaries.class_moves(with_history(spark, root))
 

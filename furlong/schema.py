@@ -69,6 +69,10 @@ CLASS_LEVELS = {
 DISTANCE_EDGES = [1300, 1899, 2100, 2700]
 DISTANCE_LABELS = ["sprint", "mile", "intermediate", "long", "extended"]
 
+# Draw bands by horse number: upper bounds, inclusive, and their labels.
+DRAW_EDGES = [4, 9]
+DRAW_LABELS = ["inner", "middle", "outer"]
+
 # Age buckets: at most 2, then each year 3 to 6, then 7 and over.
 AGE_LOW_LABEL = "2以下"
 AGE_HIGH_LABEL = "7以上"
