@@ -118,6 +118,8 @@ def late_captures(snapshots: DataFrame, delay_seconds: int = 3600, bucket_second
     inner = Window.partitionBy("_bk").orderBy("_r").rangeBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_in_max", F.max("_c").over(inner))
     buckets = rows.groupBy("_bk").agg(F.max("_c").alias("_bmax"))
+    # One row per arrival hour: bounded by the time span covered (under 9,000 rows a year), not
+    # by the rows, so this unpartitioned prefix over the hours is small.
     before = Window.orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = buckets.withColumn("_prev_max", F.max("_bmax").over(before)).select("_bk", "_prev_max")
     rows = rows.join(offsets, "_bk")
