@@ -65,3 +65,32 @@ def test_changing_a_result_never_changes_earlier_features(spark):
 def test_lookup_is_by_exact_date(spark):
     h = history.bad_going_lookup(history.history_features(runs(spark))).orderBy("race_id").collect()
     assert [r.looked_up_bad_avg_rank for r in h] == [None, None, 4.0, None, 5.0]
+
+
+def test_distance_aptitude_matches_a_loop(spark):
+    # Made-up runs of two horses: two races on one date, a missing distance, all five bands.
+    rows = [(1, date(2021, 1, 5), 1200, 4, "A"), (2, date(2021, 1, 5), 1600, 2, "A"),
+            (3, date(2021, 2, 1), 1300, 6, "A"), (4, date(2021, 3, 1), None, 1, "A"),
+            (5, date(2021, 4, 1), 1250, 3, "A"), (6, date(2021, 4, 1), 2000, 5, "B"),
+            (7, date(2021, 5, 1), 2400, 7, "B"), (8, date(2021, 6, 1), 3000, 2, "B"),
+            (9, date(2021, 7, 1), 2050, 8, "B")]
+    df = spark.createDataFrame(rows, "race_id long, race_date date, distance int, finish int, horse string")
+
+    def band(d):
+        if d is None:
+            return None
+        return next((lab for edge, lab in [(1300, "sprint"), (1899, "mile"), (2100, "intermediate"),
+                                           (2700, "long")] if d <= edge), "extended")
+
+    want = {}
+    for rid, day, dist, _, horse in rows:
+        earlier = [r for r in rows if r[4] == horse and (r[1], r[0]) < (day, rid)]
+        overall = sum(r[3] for r in earlier) / len(earlier) if earlier else None
+        b = band(dist)
+        same = [r for r in earlier if band(r[2]) == b] if b else []
+        avg = sum(r[3] for r in same) / len(same) if same else None
+        diff = None if b is None else ((avg - overall) if avg is not None and overall is not None else 0.0)
+        want[rid] = (b, len(same) if b else None, avg, overall, diff)
+    got = {r.race_id: (r.distance_band, r.band_starts, r.band_avg_rank, r.all_tracks_avg_rank,
+                       r.diff_rank_band_vs_overall) for r in history.distance_aptitude(df).collect()}
+    assert got == want
