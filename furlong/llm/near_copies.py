@@ -37,8 +37,8 @@ def signatures(value: np.ndarray, begin: np.ndarray) -> np.ndarray:
     at = scatter[(value >> np.uint64(44)).astype(np.int64)]
     out = np.full((len(begin) - 1, BANDS * ROWS), UNIVERSE, np.int32)
     for i in np.flatnonzero(np.diff(begin)):
-        for a in range(begin[i], begin[i + 1], 4096):
-            np.minimum(out[i], shifts[at[a:min(a + 4096, begin[i + 1])]].min(0), out=out[i])
+        for a in range(begin[i], begin[i + 1], 256):
+            np.minimum(out[i], shifts[at[a:min(a + 256, begin[i + 1])]].min(0), out=out[i])
     return out
 
 
