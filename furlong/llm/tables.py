@@ -42,13 +42,13 @@ def slot(*columns) -> F.Column:
     return F.pmod(F.xxhash64(*columns), F.lit(SLOTS))
 
 
-def in_slots(rows: DataFrame, slots: DataFrame, key) -> DataFrame:
-    """Rows whose key falls into one of the slots: a filter without a shuffle of the rows.
+def in_slots(rows: DataFrame, slots: DataFrame, key: str, outside: bool = False) -> DataFrame:
+    """Rows whose key falls into one of the slots, or the others: a filter without a shuffle of the rows.
 
-    It keeps every row whose key made a slot and few others; an exact join follows.
+    Inside are all rows whose key made a slot and few others; an exact join follows.
     """
     return rows.withColumn("_slot", slot(key)).join(
-        F.broadcast(slots.select(F.col("slot").alias("_slot")).distinct()), "_slot", "left_semi").drop("_slot")
+        F.broadcast(slots.select(F.col("slot").alias("_slot")).distinct()), "_slot", "left_anti" if outside else "left_semi").drop("_slot")
 
 
 def components(edges: DataFrame) -> DataFrame:
