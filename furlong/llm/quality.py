@@ -155,6 +155,20 @@ def scored(docs: DataFrame, net: Network, key: str = "doc_id", text: str = "text
     return rows.mapInArrow(run, "id long, score double").withColumnRenamed("id", key)
 
 
+def passing(docs: DataFrame, net: Network, text: str = "text", least: float = 0.5) -> DataFrame:
+    """The rows whose text scores `least` or more, with all their columns, in one pass without a shuffle."""
+    ship_package(docs.sparkSession)
+    column = docs.columns.index(text)
+
+    def run(batches):
+        for rows in batches:
+            for at in range(0, rows.num_rows, 64):
+                part = rows.slice(at, 64)
+                yield part.filter(pa.array(scores(net, part.column(column)) >= least))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out(key: str = "doc_id"):
     """A third of all documents, by checksum of the key: never learnt from."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % 3 == 1

@@ -80,3 +80,13 @@ def components(edges: DataFrame) -> DataFrame:
         return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     named = keep(nodes.groupBy("to").agg(F.min("node").alias("component"), F.count("*").alias("k")), "named")
     return join_groups(nodes, named, ["to"], "k").select("node", "component")
+
+
+def without(docs: DataFrame, dropped: DataFrame, key: str = "doc_id") -> DataFrame:
+    """All columns of the documents whose key isn't among the dropped ones; null keys stay.
+
+    Only texts that share a slot with a dropped key are shuffled.
+    """
+    gone = keep(dropped.select(key).distinct(), "dropped")
+    slots = gone.select(slot(key).alias("slot"))
+    return in_slots(docs, slots, key, outside=True).unionByName(in_slots(docs, slots, key).join(gone, key, "left_anti").select(docs.columns))
