@@ -59,13 +59,15 @@ class Encoder:
             return b"".join(map(self.words.__getitem__, words))
 
     def learn(self, words: list[str]) -> None:
+        """Adds words, of which the library only encodes those that aren't made of known ones."""
         if len(self.words) > REMEMBERED:
             self.words = {"": b""}
-            new = list(set(words))
-        else:
-            new = list(set(words).difference(self.words))
+        parts = {word: divided(word) for word in set(words).difference(self.words)}
+        new = list({part for pair in parts.values() for part in pair}.difference(self.words))
         for word, got in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False)):
             self.words[word] = np.array(got.ids, "<u4").tobytes()
+        for word, (stem, end) in parts.items():
+            self.words[word] = self.words[stem] + self.words[end]
 
     def encode(self, text: str) -> bytes:
         """Ids of a text of any length: both halves are encoded and joined."""
@@ -126,6 +128,17 @@ class Encoder:
         return self.library.decode(ids, skip_special_tokens=False)
 
 
+def divided(word: str) -> tuple[str, str]:
+    """A word's Latin letters, in lower case if all are ASCII, and a full stop or comma after them.
+
+    Both parts have the ids that they have in the word. Other words are left whole.
+    """
+    stem, end = (word[:-1], word[-1]) if word[-1] in ".," else (word, "")
+    if stem.isalpha() and max(stem) < "\u0250":
+        return (stem.lower() if stem.isascii() else stem), end
+    return word, ""
+
+
 def seam(text: str, cut: int) -> int:
     """The first place from `cut` on where normalising both sides apart changes nothing."""
     while cut < len(text):
