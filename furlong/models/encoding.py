@@ -8,9 +8,8 @@ encoding is honest, and test rows (all later than training) see the full trainin
 All columns are aggregated in one pass: runs are exploded to (column, level, date) entries and
 aggregated per (column, level, date) before any window (a hot level such as a jockey riding a
 tenth of all runs is combined map-side), then prefix-summed over dates per level. That rate
-table grows with levels x days, not with runs. When its size is within a checked bound it is
-broadcast and joined to the runs once per column, so the runs are never shuffled; beyond the
-bound the entries are joined to it by shuffle and gathered back per run.
+table grows with levels x days, not with runs, and is joined to the runs once per column. A
+missing level is a level of its own.
 """
 
 from __future__ import annotations
@@ -20,18 +19,12 @@ from pyspark.sql import functions as F
 
 from furlong.session import checkpoint_root
 
-RUN_ID = ["race_id", "horse", "_rh"]
 
-# Largest rate table, in rows, that is broadcast (a row is a short name, a level, a date and a
-# double: well under 100 bytes, so at most about 100 MB).
-BROADCAST_RATE_ROWS = 1_000_000
-
-
-def _entries(df: DataFrame, columns: list[str], label: str, train: Column, date: str, keep: list[str]) -> DataFrame:
+def _entries(df: DataFrame, columns: list[str], label: str, train: Column, date: str) -> DataFrame:
     levels = F.explode(F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("string").alias("level"))
                                  for c in columns])).alias("_e")
-    return (df.select(*keep, date, train.alias("_train"), F.col(label).alias("_y"), levels)
-            .select(*keep, date, "_train", "_y", F.col("_e.name").alias("_name"), F.col("_e.level").alias("_level")))
+    return (df.select(date, train.alias("_train"), F.col(label).alias("_y"), levels)
+            .select(date, "_train", "_y", F.col("_e.name").alias("_name"), F.col("_e.level").alias("_level")))
 
 
 def level_day_rates(df: DataFrame, columns: list[str], label: str = "label", is_train: Column | None = None,
@@ -40,7 +33,7 @@ def level_day_rates(df: DataFrame, columns: list[str], label: str = "label", is_
     level on strictly earlier dates, as `_v`."""
     train = is_train if is_train is not None else (F.col("split") == "train")
     prior = df.filter(train).agg(F.avg(F.col(label).cast("double")).alias("_prior"))
-    per_day = _entries(df, columns, label, train, date, []).groupBy("_name", "_level", date).agg(
+    per_day = _entries(df, columns, label, train, date).groupBy("_name", "_level", date).agg(
         F.count_if("_train").alias("_nd"), F.sum(F.when(F.col("_train"), F.col("_y")).otherwise(0)).alias("_pd"))
     earlier = Window.partitionBy("_name", "_level").orderBy(date).rowsBetween(Window.unboundedPreceding, -1)
     per_day = (per_day.withColumn("_n", F.coalesce(F.sum("_nd").over(earlier), F.lit(0)))
@@ -51,21 +44,14 @@ def level_day_rates(df: DataFrame, columns: list[str], label: str = "label", is_
 
 def ordered_target_encoding(df: DataFrame, columns: list[str], label: str = "label",
                             is_train: Column | None = None, smoothing: float = 1.0,
-                            date: str = "race_date", suffix: str = "_enc",
-                            broadcast_rows: int = BROADCAST_RATE_ROWS) -> DataFrame:
+                            date: str = "race_date", suffix: str = "_enc") -> DataFrame:
+    """Adds each column's encoding. Runs meet their rates by (level, date), both null-safe."""
     checkpoint_root(df.sparkSession)
     rates = level_day_rates(df, columns, label, is_train, smoothing, date).checkpoint()
-    if rates.count() <= broadcast_rows:
-        out = df
-        for c in columns:
-            lookup = rates.filter(F.col("_name") == c).select(
-                F.col("_level").alias("_lv"), F.col(date).alias("_dt"), F.col("_v").alias(c + suffix))
-            on = (F.col(c).cast("string") == F.col("_lv")) & (F.col(date) == F.col("_dt"))
-            out = out.join(F.broadcast(lookup), on, "left").drop("_lv", "_dt")
-        return out.select(*df.columns, *[c + suffix for c in columns])
-    train = is_train if is_train is not None else (F.col("split") == "train")
-    entries = _entries(df, columns, label, train, date, RUN_ID)
-    joined = entries.join(rates, ["_name", "_level", date])
-    per_run = joined.groupBy(*RUN_ID).agg(F.map_from_entries(F.array_distinct(F.collect_list(F.struct("_name", "_v")))).alias("_m"))
-    out = df.join(per_run, RUN_ID, "left")
-    return out.select(*df.columns, *[F.col("_m")[c].alias(c + suffix) for c in columns])
+    out = df
+    for c in columns:
+        lookup = rates.filter(F.col("_name") == c).select(
+            F.col("_level").alias("_lv"), F.col(date).alias("_dt"), F.col("_v").alias(c + suffix))
+        on = F.col(c).cast("string").eqNullSafe(F.col("_lv")) & F.col(date).eqNullSafe(F.col("_dt"))
+        out = out.join(lookup, on, "left").drop("_lv", "_dt")
+    return out.select(*df.columns, *[c + suffix for c in columns])

@@ -3,7 +3,7 @@
 A horse's earlier starts are its clean runs with a strictly smaller (race_date, race_id). They
 are gathered in two levels, earlier races the same day and totals of earlier days, so a horse
 holding a large share of all runs is spread over many tasks (see history_features). The latest
-earlier start is chosen by a single packed key (days since epoch * 10^14 + race_id).
+earlier start is the one with the greatest (race_date, race_id).
 
 History is whatever survived cleaning, so a "previous start" skips jump races and
 non-finishes.
@@ -17,19 +17,6 @@ from pyspark.sql import functions as F
 from furlong.functions import bad_going_flag, class_level, distance_band, rest_interval_category
 from furlong.schema import BAD_GOING
 
-ORDER_SCALE = 10 ** 14
-
-
-def order_key(date_col: str = "race_date", race_col: str = "race_id") -> Column:
-    """One long that orders runs by date, then race id (race ids have at most 14 digits)."""
-    days = F.datediff(F.col(date_col), F.lit("1970-01-01").cast("date")).cast("long")
-    return days * F.lit(ORDER_SCALE) + F.col(race_col)
-
-
-def with_order_key(runs: DataFrame) -> DataFrame:
-    return runs.withColumn("_ok", order_key())
-
-
 PREVIOUS_START_COLUMNS = [
     "last_finish_order", "has_prev_race_data", "last_final_3f", "has_last_final_3f",
     "last_race_date", "days_since_last_race", "interval_category", "is_debut", "last_class",
@@ -56,10 +43,9 @@ def _prev_struct():
     Presence flags come before nullable fields, so the choice does not depend on NULL ordering.
     """
     return F.struct(
-        F.col("_ok"), (-F.col("finish")).alias("nf"),
+        F.col("race_date"), F.col("race_id"), (-F.col("finish")).alias("nf"),
         F.col("final_3f").isNotNull().alias("f3_known"), F.col("final_3f"),
-        F.col("race_class").isNotNull().alias("rc_known"), F.col("race_class"),
-        F.col("race_date"))
+        F.col("race_class").isNotNull().alias("rc_known"), F.col("race_class"))
 
 
 def _partials() -> dict:
@@ -116,7 +102,7 @@ def history_features(runs: DataFrame, entity: str = "horse", bad=BAD_GOING) -> D
     bad_tracks_avg_rank is set only on bad-going runs; diff_rank_bad_vs_overall is taken before
     any imputation (0.0 when either mean is missing).
     """
-    df = with_order_key(runs).withColumn("is_bad_track", bad_going_flag("going", bad))
+    df = runs.withColumn("is_bad_track", bad_going_flag("going", bad))
     df = earlier_totals(df, [entity], _partials())
     total = combined
     prev = F.greatest(F.col("_s_prev"), F.col("_d_prev"))
@@ -139,7 +125,7 @@ def history_features(runs: DataFrame, entity: str = "horse", bad=BAD_GOING) -> D
           .withColumn("best_final_3f", F.least(F.col("_s_f3min"), F.col("_d_f3min")))
           .withColumn("start_no", (total("n") + 1).cast("long")))
     diff = F.coalesce(F.col("bad_tracks_avg_rank") - F.col("all_tracks_avg_rank"), F.lit(0.0))
-    helpers = [c for c in df.columns if c.startswith(("_s_", "_d_"))] + ["_prev", "_ok"]
+    helpers = [c for c in df.columns if c.startswith(("_s_", "_d_"))] + ["_prev"]
     return df.withColumn("diff_rank_bad_vs_overall", diff).drop(*helpers)
 
 
@@ -225,3 +211,23 @@ def class_transitions(history: DataFrame) -> DataFrame:
     return (history.withColumn("class_level", class_level("race_class"))
             .withColumn("last_class_level", class_level("last_class"))
             .withColumn("class_change", change).withColumn("class_move", move))
+
+
+def pair_form(runs: DataFrame, entity: str = "horse", rider: str = "jockey") -> DataFrame:
+    """Each run's earlier starts of the horse with the same rider, and their top-3 rate (NULL
+    without any). A missing rider is a rider of its own."""
+    named = F.coalesce(F.concat(F.lit("="), F.col(rider)), F.lit(""))
+    parts = {"n": F.count(F.lit(1)), "top3": F.count_if(F.col("finish") <= 3)}
+    df = earlier_totals(runs.withColumn("_rider", named), [entity, "_rider"], parts)
+    return df.select(*runs.columns, combined("n").cast("long").alias("pair_rides"),
+                     F.when(combined("n") > 0, combined("top3") / combined("n")).alias("pair_top_three_rate"))
+
+
+def last_surface(runs: DataFrame, entity: str = "horse") -> DataFrame:
+    """Each run's surface at the horse's latest earlier start; of several runs in that race, the
+    smallest known one."""
+    race = Window.partitionBy(entity, "race_date", "race_id")
+    df = runs.withColumn("_surface", F.min("surface").over(race))
+    latest = F.struct(F.col("race_date"), F.col("race_id"), F.col("_surface"))
+    df = earlier_totals(df, [entity], {"prev": F.max(latest)})
+    return df.select(*runs.columns, F.greatest("_s_prev", "_d_prev")["_surface"].alias("last_surface"))

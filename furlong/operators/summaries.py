@@ -160,3 +160,17 @@ def draw_bias(runs: DataFrame) -> DataFrame:
     rate = F.col("top3") / F.col("runners")
     return cells.select(*course, "draw_band", "runners", "top3", rate.alias("top_three_rate"),
                         course_rate.alias("course_rate"), (rate - course_rate).alias("lift"))
+
+
+def surface_switches(runs: DataFrame) -> DataFrame:
+    """Top-3 rate per (last_surface, surface) of turf and dirt runs, against the runs that stay on
+    the same surface. The result has at most four rows."""
+    known = ["芝", "ダ"]
+    moves = (runs.filter(F.col("surface").isin(known) & F.col("last_surface").isin(known))
+             .groupBy("last_surface", "surface")
+             .agg(F.count("*").alias("runs"), F.avg((F.col("finish") <= 3).cast("double")).alias("top_three_rate")))
+    stay = (moves.filter(F.col("last_surface") == F.col("surface"))
+            .select("surface", F.col("top_three_rate").alias("same_surface_rate")))
+    return (moves.join(stay, "surface", "left")
+            .withColumn("difference", F.col("top_three_rate") - F.col("same_surface_rate"))
+            .select("last_surface", "surface", "runs", "top_three_rate", "same_surface_rate", "difference"))

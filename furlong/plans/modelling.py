@@ -25,7 +25,7 @@ from furlong.operators import splits
 from furlong.plans import evaluation
 from furlong.plans.results import clean
 from furlong.schema import FEATURES
-from furlong.session import fresh_path
+from furlong.session import fresh_path, table_path
 from furlong.sources.sinks import append_records
 
 TEST_YEAR = 2023
@@ -39,7 +39,10 @@ def build_feature_table(spark: SparkSession, root: str, test_year: int = TEST_YE
 
 def prepared(spark: SparkSession, root: str, test_year: int = TEST_YEAR) -> DataFrame:
     """The encoded feature table with race folds and holdout sets, materialized once per session."""
-    key = (spark.sparkContext.applicationId, root, test_year)
+    # The input's files and their change times, so that new data in a folder is read anew.
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(root, "result_rows"))
+    inputs = tuple(sorted(map(tuple, listed.select("path", "modificationTime", "length").collect())))
+    key = (spark.sparkContext.applicationId, inputs, test_year)
     if key not in _PREPARED:
         # The encoding reads the feature table three times (training prior, level entries and
         # the join back); writing it once keeps the history from being derived three times.
@@ -139,7 +142,7 @@ def shap_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def odds_baseline(spark: SparkSession, root: str) -> DataFrame:
     """A logistic classifier on log odds, fitted on training runs, scoring test runs with odds."""
-    df = prepared(spark, root)
+    df = splits.label_and_split(clean(spark, root), test_year=TEST_YEAR).select("race_id", "horse", "odds", "label", "split")
     model = baseline.fit_odds_baseline(_train(df))
     return baseline.score_odds_baseline(model, _test(df)).select("race_id", "horse", "odds", "p", "predicted")
 

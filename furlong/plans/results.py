@@ -195,6 +195,16 @@ def class_transition_features(spark: SparkSession, root: str) -> DataFrame:
     return history.class_transitions(with_history(spark, root)).select(*KEYS, *history.CLASS_TRANSITION_COLUMNS)
 
 
+def jockey_horse_pair_form(spark: SparkSession, root: str) -> DataFrame:
+    """Earlier rides of the same jockey on the same horse, and how often they finished in the top 3."""
+    return history.pair_form(clean(spark, root)).select(*KEYS, "jockey", "pair_rides", "pair_top_three_rate")
+
+
+def surface_switch_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Whether a switch between turf and dirt costs top-3 finishes, against runs that stay on the surface."""
+    return summaries.surface_switches(history.last_surface(clean(spark, root)))
+
+
 def jockey_track_affinity(spark: SparkSession, root: str) -> DataFrame:
     """Whether riders do better at some venues: each jockey's top-3 rate per venue against their own overall rate."""
     return summaries.jockey_track_affinity(clean(spark, root))

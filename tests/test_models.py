@@ -131,21 +131,31 @@ def test_encoding_never_sees_its_own_or_later_labels(spark):
     assert enc2[1] == pytest.approx(prior2) and enc2[3] == pytest.approx((1 + prior2) / 3)
 
 
-def test_encoding_broadcast_and_shuffle_paths_agree(spark):
+def test_encoding_matches_a_plain_loop_with_missing_levels(spark):
     from datetime import date
-    # Made-up runs with a missing level, a repeated run and levels on shared dates.
-    rows = [(1, "h1", 1, date(2020, 1, 1), "J", "良", 1, "train"), (1, "h1", 1, date(2020, 1, 1), "J", "良", 1, "train"),
-            (2, "h2", 2, date(2020, 1, 1), None, "重", 0, "train"), (3, "h3", 3, date(2020, 1, 2), "K", "良", 1, "train"),
-            (4, "h4", 4, date(2020, 1, 2), "J", None, 0, "train"), (5, "h5", 5, date(2021, 1, 1), "J", "重", 1, "test"),
-            (6, "h6", 6, date(2021, 1, 1), "L", "良", 0, "test"), (7, "h7", 7, date(2021, 1, 3), None, "良", 1, "test")]
-    df = spark.createDataFrame(rows, "race_id long, horse string, _rh long, race_date date, jockey string, "
-                                     "going string, label int, split string")
-    a = ordered_target_encoding(df, ["jockey", "going"])
-    b = ordered_target_encoding(df, ["jockey", "going"], broadcast_rows=0)
-    assert a.columns == b.columns
-    assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
-    got = {(r.race_id, r.jockey): r.jockey_enc for r in a.collect()}
-    assert got[(2, None)] is None and got[(6, "L")] == pytest.approx(3 / 5)
+    # Made-up runs with missing levels, a repeated run and a run without a race id.
+    rows = [(1, date(2020, 1, 1), "J", "良", 1, "train"), (1, date(2020, 1, 1), "J", "良", 1, "train"),
+            (2, date(2020, 1, 1), None, "重", 0, "train"), (3, date(2020, 1, 2), "K", "良", 1, "train"),
+            (None, date(2020, 1, 2), "J", None, 0, "train"), (5, date(2021, 1, 1), "J", "重", 1, "test"),
+            (6, date(2021, 1, 1), "L", "良", 0, "test"), (7, date(2021, 1, 3), None, "良", 1, "test")]
+    df = spark.createDataFrame(rows, "race_id long, race_date date, jockey string, going string, label int, split string")
+    got = sorted(map(tuple, ordered_target_encoding(df, ["jockey", "going"]).collect()), key=str)
+    train = [r for r in rows if r[5] == "train"]
+    prior = sum(r[4] for r in train) / len(train)
+
+    def rate(run, column):
+        earlier = [r[4] for r in train if r[column] == run[column] and r[1] < run[1]]
+        return (sum(earlier) + prior) / (len(earlier) + 1)
+
+    want = sorted(((*r, rate(r, 2), rate(r, 3)) for r in rows), key=str)
+    assert [g[:6] for g in got] == [w[:6] for w in want]
+    assert [g[6:] for g in got] == [pytest.approx(w[6:]) for w in want]
+
+
+def test_calibration_steps_instead_of_interpolating(spark):
+    step = calibration.step_map([0.2, 0.4, 0.6, 0.8], [0.1, 0.1, 0.7, 0.7])
+    df = spark.createDataFrame([(x,) for x in (0.0, 0.2, 0.5, 0.6, 0.7, 1.0)], "s double")
+    assert [r[0] for r in df.select(step("s")).collect()] == [0.1, 0.1, 0.1, 0.7, 0.7, 0.7]
 
 
 def test_splits_do_not_depend_on_layout(spark):
