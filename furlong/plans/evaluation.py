@@ -11,7 +11,7 @@ from furlong.operators import races, scoring, summaries
 from furlong.plans.results import clean
 from furlong.sources import tables
 from furlong.sources.sinks import append_records
-from furlong.session import fresh_path
+from furlong.session import fresh_path, job_path
 
 METRIC_ORDER = ["threshold", "f1", "precision", "recall", "accuracy",
                 "precision_at_3", "recall_at_3", "hit_rate_at_3", "ndcg_at_3"]
@@ -98,12 +98,11 @@ def records_from_metrics(long: DataFrame, group: str = "method", recorded_at: da
         F.create_map().cast("map<string,double>").alias("feature_importance"))
 
 
-def evaluate_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Each method's threshold, row metrics and race metrics; appends one evaluation record per method."""
-    long = evaluate(labelled(spark, root))
-    path = fresh_path(spark, "evaluation_records")
-    out = path + "/metrics"
-    long.write.mode("overwrite").parquet(out)
-    result = spark.read.parquet(out)
-    append_records(records_from_metrics(result), path + "/history")
+def evaluate_scores(spark: SparkSession, root: str, history: str | None = None) -> DataFrame:
+    """Each method's threshold, row metrics and race metrics; appends one evaluation record per
+    method to the history folder, by default the one that all runs over this data folder share."""
+    path = fresh_path(spark, "evaluation_metrics")
+    evaluate(labelled(spark, root)).write.parquet(path)
+    result = spark.read.parquet(path)
+    append_records(records_from_metrics(result), history or job_path(spark, "evaluation_history", root))
     return result

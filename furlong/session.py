@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -26,6 +27,8 @@ def build_session(master: str | None = None, app: str = "furlong", shuffle_parti
          .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
          .config("spark.sql.adaptive.skewJoin.enabled", "true")
          .config("spark.sql.session.timeZone", "UTC")
+         .config("spark.sql.streaming.stateStore.providerClass",
+                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
          .config("spark.sql.execution.arrow.pyspark.enabled", "true")
          .config("spark.sql.legacy.javaCharsets", "true"))
     if shuffle_partitions:
@@ -70,6 +73,11 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{warehouse(spark).rstrip('/')}/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
+def job_path(spark: SparkSession, name: str, root: str) -> str:
+    """The folder under the warehouse that all runs of a job over one data folder share."""
+    return f"{warehouse(spark).rstrip('/')}/{name}/{hashlib.sha1(root.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 

@@ -44,30 +44,18 @@ def late_odds_stream(spark: SparkSession, source: str, out: str, schema, delay_s
                      files_per_batch: int | None = None) -> DataFrame:
     """Count, per capture day, the rows arriving behind a one-hour watermark on captured_at.
 
-    Spark's own watermark drops late rows from stateful operators, so lateness is measured in
-    each batch instead: the greatest captured_at of earlier arrivals, carried between batches as
-    a single value, and the running maximum within the batch by arrival time. Rows are counted,
-    never dropped; identical repeated deliveries count once."""
-    # De-duplicate first: a watermark upstream of dropDuplicates would make it drop late rows.
+    Spark's own watermark drops late rows from stateful operators, so the stream only gathers each
+    capture's two times and a hash of the whole row. Lateness is measured over all captures
+    gathered so far, by their arrival times: neither the order of files nor how they fall into
+    batches matters. Identical repeated deliveries count once."""
     # Watermarks need TIMESTAMP; captured_at has no zone, so it is read as UTC event time.
-    stream = (file_stream(spark, source, schema, files_per_batch).dropDuplicates()
+    stream = (file_stream(spark, source, schema, files_per_batch)
               .withColumn("_event_time", F.col("captured_at").cast("timestamp"))
               .withWatermark("_event_time", f"{delay_seconds} seconds"))
-    days = Changelog(spark, out + "/days", [])
-    seen = Changelog(spark, out + "/seen", [])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        prev = seen.all_rows(before=batch_id)
-        carried = None
-        if prev is not None:
-            carried = prev.agg(F.max("max_captured_at")).first()[0]
-        batch = batch.drop("_event_time")
-        flagged = od.late_captures(batch, delay_seconds, carried_max=carried)
-        days.write(od.late_partials(flagged), batch_id)
-        seen.write(batch.agg(F.max("captured_at").alias("max_captured_at")), batch_id)
-
-    run_available(stream, handle, out + "/_checkpoint")
-    parts = days.all_rows()
-    return (parts.groupBy("capture_date").agg(F.sum("rows").cast("long").alias("rows"),
-                                              F.sum("late_rows").cast("long").alias("late_rows"),
-                                              F.max("max_delay_seconds").cast("long").alias("max_delay_seconds")))
+    captures = Changelog(spark, out + "/captures", [])
+    columns = ["captured_at", "received_at", F.xxhash64(*schema.names).alias("row")]
+    run_available(stream, lambda batch, batch_id: captures.write(batch.select(*columns), batch_id), out + "/_checkpoint")
+    gathered = captures.all_rows()
+    if gathered is None:
+        gathered = spark.createDataFrame([], schema).select(*columns)
+    return od.late_report(od.late_captures(gathered.select("captured_at", "received_at", "row"), delay_seconds))

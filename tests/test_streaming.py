@@ -2,12 +2,15 @@
 rerun on the same checkpoint resumes without repeating or losing rows."""
 
 import os
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from compare import diff
 from furlong.operators import cleaning, odds as od
+from furlong.plans import streams
 from furlong.sources import pages as pg
 from furlong.sources import tables
 from furlong.streaming import odds as odds_stream
@@ -66,6 +69,31 @@ def test_late_odds_stream_matches_batch(spark, root, tmp_path):
     assert diff([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) is None
 
 
+def test_late_odds_do_not_depend_on_the_order_of_files(spark, tmp_path):
+    # Made-up captures: two arrive at the same moment in different files, and the files come last first.
+    schema = "race_id string, captured_at timestamp_ntz, received_at timestamp_ntz, odds array<struct<horse_no: int, win_odds: double>>"
+    at = lambda hour, minute=0: datetime(2024, 5, 1, hour, minute)
+    rows = [("a", at(12), at(12)), ("b", at(9), at(12)), ("c", at(10, 30), at(13)), ("d", at(11, 30), at(14)), ("c", at(10, 30), at(13))]
+    source = str(tmp_path / "in")
+    for row in reversed(rows):
+        spark.createDataFrame([(*row, None)], schema).coalesce(1).write.mode("append").parquet(source)
+    got = odds_stream.late_odds_stream(spark, source, str(tmp_path / "out"), spark.read.parquet(source).schema, files_per_batch=1)
+    assert [tuple(r) for r in got.collect()] == [(date(2024, 5, 1), 4, 1, 3 * 3600)]
+
+
+def test_a_stream_job_resumes_where_it_stopped(spark, root, tmp_path):
+    (tmp_path / "data").mkdir()
+    src = split_table(os.path.join(root, "result_rows.parquet"), str(tmp_path / "data" / "result_rows.parquet"), 2)
+    late = os.path.join(src, "part-001.parquet")
+    os.rename(late, str(tmp_path / "later"))
+    streams.results_stream_ingest(spark, str(tmp_path / "data"))
+    os.rename(str(tmp_path / "later"), late)
+    got = streams.results_stream_ingest(spark, str(tmp_path / "data"))
+    want = cleaning.clean_runs(tables.result_rows(spark, root))
+    assert diff([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) is None
+    assert got.select(F.input_file_name()).distinct().count() > 1
+
+
 def test_pages_stream_keeps_latest_fetch(spark, root, tmp_path):
     src = split_table(os.path.join(root, "result_pages.parquet"), str(tmp_path / "in"), 3, "fetched_at")
     schema = tables.result_pages(spark, root).schema
