@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from furlong.functions import race_id_long
+from furlong.functions import ascii_digits, race_id_long, trimmed_double
 
 
 def capture_entries(snapshots: DataFrame) -> DataFrame:
@@ -150,3 +150,27 @@ def drift_vs_result(drift: DataFrame, runs: DataFrame) -> DataFrame:
         F.avg("drift_ratio").alias("mean_drift_ratio"))
         .withColumn("top_three_rate", F.col("top3") / F.col("runners"))
         .select("band", "runners", "top3", "top_three_rate", "mean_drift_ratio"))
+
+
+def betting_returns(scores: DataFrame, raw: DataFrame) -> DataFrame:
+    """What a unit on each method's top runner of every race would have returned, beside `favourite`,
+    which backs the lowest odds. Runners without positive odds can't be backed; ties go to the
+    smaller horse number.
+
+    Picks are partial aggregates, so a method or race with many rows doesn't gather in one task.
+    """
+    odds = trimmed_double("odds")
+    outcome = (raw.select(race_id_long("race_id").alias("race_id"), "horse", F.when(odds > 0, odds).alias("odds"),
+                          (ascii_digits("finish") == "1").alias("won"))
+               .groupBy("race_id", "horse").agg(F.min("odds").alias("odds"), F.coalesce(F.max("won"), F.lit(False)).alias("won")))
+    backable = scores.join(outcome.filter("odds is not null"), ["race_id", "horse"])
+
+    def picks(first: list, *keys) -> DataFrame:
+        order = F.struct(*first, F.col("horse_no").isNull().alias("unnumbered"), "horse_no", "horse", "odds", "won")
+        return backable.groupBy(*keys, "race_id").agg(F.min(order).alias("pick"))
+
+    top = picks([F.col("score").isNull().alias("unscored"), (-F.col("score")).alias("by")], "method").select("method", "pick.odds", "pick.won")
+    favourite = picks([F.col("odds").alias("by")]).select(F.lit("favourite").alias("method"), "pick.odds", "pick.won")
+    returned = F.sum(F.when(F.col("won"), F.col("odds")).otherwise(0.0))
+    return top.unionByName(favourite).groupBy("method").agg(
+        F.count("*").alias("bets"), F.count_if("won").alias("wins"), returned.alias("returned"), (returned / F.count("*")).alias("return_rate"))

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from furlong.functions import age_category, log_odds, odds_sample_weight, scaled_weight, stringify_level
 from furlong.operators import cleaning, history, races, splits, summaries
 from furlong.operators.races import race_metrics_at_k, summarize_race_metrics
-from furlong.schema import CLEAN_RUN_COLUMNS
+from furlong.schema import CLEAN_RUN_COLUMNS, JUMP_SURFACE
 from furlong.sources import tables
-from furlong.sources.sinks import VersionedTable, write_by_year
-from furlong.session import fresh_path
+from furlong.sources.result_files import read_result_years
+from furlong.sources.sinks import VersionedTable, add_years
+from furlong.session import fresh_path, job_path
 
 KEYS = ["race_id", "horse", "race_date"]
 
@@ -39,15 +40,27 @@ def same_day_repeat_starts(spark: SparkSession, root: str) -> DataFrame:
     return history.same_day_repeats(clean(spark, root))
 
 
-def ingest_results(spark: SparkSession, root: str) -> DataFrame:
-    """Validate and type the result rows, quarantine dropped rows with their reason, and write the
-    clean runs partitioned by year (a rerun replaces only the years it writes). Returns the
-    written table."""
-    raw = tables.result_rows(spark, root)
-    out = fresh_path(spark, "clean_runs")
-    write_by_year(cleaning.clean_runs(raw), out + "/runs", ["race_id", "horse"])
-    cleaning.quarantine(raw).write.mode("overwrite").parquet(out + "/quarantine")
-    return spark.read.parquet(out + "/runs").select(*CLEAN_RUN_COLUMNS)
+def ingest(raw: DataFrame, out: str) -> DataFrame:
+    """Validates and types raw rows, stores dropped ones with their reason, and adds the clean runs to
+    the table by year: a rerun replaces only the years it holds. Returns the whole table."""
+    cleaning.quarantine(raw).write.mode("append").parquet(out + "/quarantine")
+    return add_years(cleaning.clean_runs(raw), out + "/runs", ["race_id", "horse"]).select(*CLEAN_RUN_COLUMNS)
+
+
+def ingest_results(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The clean runs table with this data folder's result rows, by default one that all its runs share."""
+    return ingest(tables.result_rows(spark, root), out or job_path(spark, "clean_runs", root))
+
+
+def ingest_year_files(spark: SparkSession, folder: str, years, out: str | None = None) -> DataFrame:
+    """The clean runs table with a folder's yearly Shift-JIS files."""
+    return ingest(read_result_years(spark, folder, years), out or job_path(spark, "clean_runs", folder))
+
+
+def flat_race_files(spark: SparkSession, folder: str, years) -> DataFrame:
+    """A folder's yearly files as one table of flat races, with every field's text as stored."""
+    rows = read_result_years(spark, folder, years).filter(~F.col("surface").eqNullSafe(JUMP_SURFACE))
+    return rows.withColumn("file_year", F.substring("source_file", 1, 4).cast("int")).drop("source_file")
 
 
 def merge_batch_by_race(existing: DataFrame, batch: DataFrame) -> DataFrame:

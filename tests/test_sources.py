@@ -6,6 +6,8 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from furlong.plans import evaluation, results
+from furlong.session import job_path
 from furlong.sources import result_files
 from furlong.sources.sinks import VersionedTable, append_records, read_records, write_by_year
 
@@ -66,3 +68,23 @@ def test_records_keep_a_growing_metric_set(spark, tmp_path):
     append_records(new, path)
     got = read_records(spark, path).select("recorded_at", F.size("metrics").alias("n")).orderBy("recorded_at").collect()
     assert [r.n for r in got] == [1, 2]
+
+
+def test_yearly_files_become_clean_runs_and_a_rerun_replaces_its_year(spark, tmp_path):
+    header, out = ["レースID", "馬", "着順", "日付", "芝・ダート"], str(tmp_path / "out")
+    write_csv(tmp_path / "2021.csv", header, [["202101", "アオ", "1", "2021年1月5日", "芝"], ["202102", "アオ", "2", "2021年2月5日", "障"]])
+    write_csv(tmp_path / "2022.csv", header, [["202201", "イロ", "3", "2022年2月6日", "ダ"]])
+    first = results.ingest_year_files(spark, str(tmp_path), [2021, 2022], out)
+    assert sorted(r.race_id for r in first.collect()) == [202101, 202201]
+    write_csv(tmp_path / "2022.csv", header, [["202209", "ウミ", "1", "2022年3月6日", "ダ"]])
+    again = results.ingest_year_files(spark, str(tmp_path), [2022], out)
+    assert sorted(r.race_id for r in again.collect()) == [202101, 202209]
+
+
+def test_each_evaluation_adds_a_record_per_method(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    history = job_path(spark, "evaluation_history", root)
+    before = read_records(spark, history).count() if os.path.exists(history) else 0
+    methods = {r.method for r in evaluation.evaluate_scores(spark, root).collect()}
+    evaluation.evaluate_scores(spark, root)
+    assert read_records(spark, history).count() == before + 2 * len(methods)
