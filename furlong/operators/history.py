@@ -70,8 +70,8 @@ def earlier_totals(df: DataFrame, keys: list[str], parts: dict, across: dict = _
     (race_date, race_id): `_s_<name>` from earlier races the same day, `_d_<name>` from earlier
     days (either is NULL when there are none). Combine the two by addition, or by `across`.
 
-    One shuffle by (keys, day) feeds both levels: the same-day window and the per-day aggregate
-    reuse it. The window over days runs on a table with one row per key and calendar day.
+    The rows are read for each level, so give a stored table where they are costly to compute. The
+    window over days runs on a table with one row per key and calendar day.
     """
     df = df.repartition(*keys, "race_date")
     same_day = Window.partitionBy(*keys, "race_date").orderBy("race_id").rangeBetween(Window.unboundedPreceding, -1)

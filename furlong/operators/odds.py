@@ -93,28 +93,30 @@ def odds_drift(snapshots: DataFrame) -> DataFrame:
                       (F.col("last_odds") / F.col("first_odds")).alias("drift_ratio"), "captures")
 
 
-def late_captures(snapshots: DataFrame, delay_seconds: int = 3600, bucket_seconds: int = 3600) -> DataFrame:
+def late_captures(snapshots: DataFrame, delay_seconds: int = 3600) -> DataFrame:
     """Flags rows whose captured_at is more than `delay_seconds` before the greatest captured_at of
     rows received strictly earlier: the rows a one-hour event-time watermark would be behind.
 
-    The running maximum is split by arrival-time buckets: within a bucket a window over the
-    bucket, across buckets a prefix over a table with one row per bucket. No task sees all rows.
+    The running maximum is taken over arrival times, not rows, so a bulk delivery is combined
+    map-side. It has three levels: within a second, over the seconds of an hour, and over hours.
     """
-    rows = snapshots.dropDuplicates()
-    recv = F.unix_micros(F.col("received_at").cast("timestamp"))
-    cap = F.unix_micros(F.col("captured_at").cast("timestamp"))
-    rows = rows.withColumn("_r", recv).withColumn("_c", cap).withColumn("_bk", F.floor(F.col("_r") / F.lit(bucket_seconds * 1_000_000)))
-    inner = Window.partitionBy("_bk").orderBy("_r").rangeBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("_in_max", F.max("_c").over(inner))
-    buckets = rows.groupBy("_bk").agg(F.max("_c").alias("_bmax"))
-    # One row per arrival hour: bounded by the time span covered (under 9,000 rows a year), not
-    # by the rows, so this unpartitioned prefix over the hours is small.
-    before = Window.orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = buckets.withColumn("_prev_max", F.max("_bmax").over(before)).select("_bk", "_prev_max")
-    rows = rows.join(offsets, "_bk")
-    seen = F.greatest(F.col("_in_max"), F.col("_prev_max"))
-    late = F.coalesce(F.col("_c") < seen - F.lit(delay_seconds * 1_000_000), F.lit(False))
-    return rows.withColumn("is_late", late).drop("_r", "_c", "_bk", "_in_max", "_prev_max")
+    micros = lambda column: F.unix_micros(F.col(column).cast("timestamp"))
+
+    def earlier(order: str, *within: str):
+        return F.max("_at").over(Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+
+    moments = (snapshots.groupBy(micros("received_at").alias("_r")).agg(F.max(micros("captured_at")).alias("_at"))
+               .withColumn("_second", F.floor(F.col("_r") / 1_000_000)).withColumn("_hour", F.floor(F.col("_second") / 3600)))
+    seconds = moments.groupBy("_hour", "_second").agg(F.max("_at").alias("_at"))
+    # The window over hours has no partitions; it sees under 9,000 rows a year, whatever arrives.
+    hours = seconds.groupBy("_hour").agg(F.max("_at").alias("_at"))
+    seen = (moments.withColumn("_a", earlier("_r", "_second"))
+            .join(seconds.select("_second", earlier("_second", "_hour").alias("_b")), "_second")
+            .join(hours.select("_hour", earlier("_hour").alias("_c")), "_hour")
+            .select("_r", F.greatest("_a", "_b", "_c").alias("_seen")))
+    late = micros("captured_at") < F.col("_seen") - delay_seconds * 1_000_000
+    return (snapshots.dropDuplicates().withColumn("_r", micros("received_at")).join(seen, "_r", "left")
+            .withColumn("is_late", F.coalesce(late, F.lit(False))).drop("_r", "_seen"))
 
 
 def late_report(flagged: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from furlong.models import baseline, calibration, tuning
 from furlong.models.boosting import (
-    BASE, MODEL_INPUTS, TUNED, encode, fit, materialize, positive_probability,
+    BASE, MODEL_INPUTS, TUNED, encode, fit, positive_probability,
 )
 from furlong.models.boosting import feature_importance as importances
 from furlong.models.encoding import ordered_target_encoding
@@ -23,9 +23,9 @@ from furlong.models.features import feature_table
 from furlong.models.trees import contributions, iteration_stats, load_ensemble
 from furlong.operators import splits
 from furlong.plans import evaluation
-from furlong.plans.results import clean
+from furlong.plans.results import clean, stored_runs
 from furlong.schema import FEATURES
-from furlong.session import fresh_path, table_path
+from furlong.session import fresh_path, materialize, table_path
 from furlong.sources.sinks import append_records
 
 TEST_YEAR = 2023
@@ -34,7 +34,7 @@ _PREPARED: dict = {}
 
 def build_feature_table(spark: SparkSession, root: str, test_year: int = TEST_YEAR) -> DataFrame:
     """Load and clean the result rows, derive the 17 features, the top-3 label and the year split."""
-    return feature_table(clean(spark, root), test_year=test_year).drop("_rh")
+    return feature_table(stored_runs(spark, root), test_year=test_year).drop("_rh")
 
 
 def prepared(spark: SparkSession, root: str, test_year: int = TEST_YEAR) -> DataFrame:
@@ -46,7 +46,7 @@ def prepared(spark: SparkSession, root: str, test_year: int = TEST_YEAR) -> Data
     if key not in _PREPARED:
         # The encoding reads the feature table three times (training prior, level entries and
         # the join back); writing it once keeps the history from being derived three times.
-        table = materialize(feature_table(clean(spark, root), test_year=test_year), "feature_rows")
+        table = materialize(feature_table(stored_runs(spark, root), test_year=test_year), "feature_rows")
         enc = encode(table)
         enc = splits.race_folds(enc, 3, 42)
         enc = splits.holdout_set(enc, 42)

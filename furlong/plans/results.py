@@ -12,7 +12,7 @@ from furlong.schema import CLEAN_RUN_COLUMNS, JUMP_SURFACE
 from furlong.sources import tables
 from furlong.sources.result_files import read_result_years
 from furlong.sources.sinks import VersionedTable, add_years
-from furlong.session import fresh_path, job_path
+from furlong.session import fresh_path, job_path, materialize
 
 KEYS = ["race_id", "horse", "race_date"]
 
@@ -21,8 +21,13 @@ def clean(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.clean_runs(tables.result_rows(spark, root))
 
 
+def stored_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The clean runs, written once: history reads them for each of its levels, the raw rows only here."""
+    return materialize(clean(spark, root), "history_runs")
+
+
 def with_history(spark: SparkSession, root: str) -> DataFrame:
-    return history.history_features(clean(spark, root))
+    return history.history_features(stored_runs(spark, root))
 
 
 def result_row_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -199,7 +204,7 @@ def interval_category_outcomes(spark: SparkSession, root: str) -> DataFrame:
 def horse_distance_aptitude(spark: SparkSession, root: str) -> DataFrame:
     """Each run's distance band with the horse's earlier starts and mean finish in that band,
     against its mean finish over all earlier starts: a prior-start aptitude feature."""
-    return history.distance_aptitude(clean(spark, root)).select(
+    return history.distance_aptitude(stored_runs(spark, root)).select(
         *KEYS, "distance", *history.DISTANCE_APTITUDE_COLUMNS)
 
 
@@ -210,12 +215,12 @@ def class_transition_features(spark: SparkSession, root: str) -> DataFrame:
 
 def jockey_horse_pair_form(spark: SparkSession, root: str) -> DataFrame:
     """Earlier rides of the same jockey on the same horse, and how often they finished in the top 3."""
-    return history.pair_form(clean(spark, root)).select(*KEYS, "jockey", "pair_rides", "pair_top_three_rate")
+    return history.pair_form(stored_runs(spark, root)).select(*KEYS, "jockey", "pair_rides", "pair_top_three_rate")
 
 
 def surface_switch_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Whether a switch between turf and dirt costs top-3 finishes, against runs that stay on the surface."""
-    return summaries.surface_switches(history.last_surface(clean(spark, root)))
+    return summaries.surface_switches(history.last_surface(stored_runs(spark, root)))
 
 
 def jockey_track_affinity(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "furlong.warehouse.dir"
 ROOT_CONF = "furlong.checkpoint.root"
@@ -73,6 +73,14 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{warehouse(spark).rstrip('/')}/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to the shared warehouse and read it back: what reads it more than once doesn't
+    compute it again, and it survives the loss of the executors that computed it."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def job_path(spark: SparkSession, name: str, root: str) -> str:
     """The folder under the warehouse that all runs of a job over one data folder share."""
     return f"{warehouse(spark).rstrip('/')}/{name}/{hashlib.sha1(root.rstrip('/').encode()).hexdigest()[:12]}"

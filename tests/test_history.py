@@ -1,9 +1,11 @@
 """One horse's hand-worked history, and the no-leakage property of prior-start features."""
 
+import os
 from datetime import date
 
 import pytest
 from furlong.operators import history
+from furlong.plans import results
 
 ROWS = [  # race_id, race_date, going, finish, final_3f
     (1, date(2021, 1, 5), "重", 4, 36.0),
@@ -94,3 +96,11 @@ def test_distance_aptitude_matches_a_loop(spark):
     got = {r.race_id: (r.distance_band, r.band_starts, r.band_avg_rank, r.all_tracks_avg_rank,
                        r.diff_rank_band_vs_overall) for r in history.distance_aptitude(df).collect()}
     assert got == want
+
+
+def test_history_jobs_read_the_raw_rows_once(spark, data_dir):
+    """They are read where the clean runs are written; every scan of the result is of those."""
+    root = os.path.join(data_dir, "odd")
+    for job in (results.previous_start_features, results.horse_distance_aptitude, results.jockey_horse_pair_form):
+        files = job(spark, root).inputFiles()
+        assert files and all("/history_runs/" in f for f in files)

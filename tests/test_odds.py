@@ -1,6 +1,7 @@
 """Odds captures on small inputs built here, against plain Python loops."""
 
-from datetime import datetime
+import random
+from datetime import datetime, timedelta
 
 from furlong.operators import odds as od
 
@@ -31,3 +32,14 @@ def test_favourite_changes_across_days_matches_a_loop(spark):
     got = {r.race_id: (r.captures, r.first_favourite, r.last_favourite, r.changes)
            for r in od.favourite_changes(df).collect()}
     assert got == expected
+
+
+def test_late_captures_match_a_loop(spark):
+    # Made-up captures over three days: many arrive in one second or at one moment, some twice.
+    rng, start = random.Random(3), datetime(2021, 1, 1)
+    moments = [start + timedelta(hours=rng.choice([0, 1, 1, 1, 30, 60]), seconds=rng.choice([5, 5, 900]), microseconds=rng.choice([0, 1, 7])) for _ in range(120)]
+    rows = [(i, m - timedelta(minutes=rng.choice([0, 20, 59, 61, 200, 3000])), m) for i, m in enumerate(moments)]
+    df = spark.createDataFrame(rows + rows[:10], "id int, captured_at timestamp_ntz, received_at timestamp_ntz")
+    late = {i for i, captured, received in rows if any(r < received and captured < c - timedelta(hours=1) for _, c, r in rows)}
+    got = od.late_captures(df).collect()
+    assert len(got) == len(rows) and {r.id for r in got if r.is_late} == late and 0 < len(late) < len(rows)
