@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import unicodedata
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -20,8 +21,8 @@ TOKENIZER = "word_bpe_49k.json"
 PIECE = 4096
 #: Texts with more characters than this have their parts encoded in different tasks.
 SPREAD = 1 << 16
-#: Words remembered by a Python worker, about 150 MB of them.
-REMEMBERED = 1_000_000
+#: Words that a Python worker remembers, at most: about 150 MB of them, and 20 MB where it also decodes.
+REMEMBERED, REMEMBERED_DECODING = 1_000_000, 150_000
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -35,7 +36,7 @@ class Encoder:
     For tokenizers that drop white space, so that words are encoded apart from each other.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -48,6 +49,7 @@ class Encoder:
         self.names = [names.get(i, "") for i in range(max(names) + 1)]
         self.width = [len(name.removesuffix("</w>")) for name in self.names]
         self.words: dict[str, bytes] = {"": b""}
+        self.remembered = remembered
 
     def leaf(self, text: str) -> bytes:
         """Ids of a short text as little-endian unsigned 32-bit numbers, each word looked up or learnt."""
@@ -59,9 +61,12 @@ class Encoder:
             return b"".join(map(self.words.__getitem__, words))
 
     def learn(self, words: list[str]) -> None:
-        """Adds words, of which the library only encodes those that aren't made of known ones."""
-        if len(self.words) > REMEMBERED:
-            self.words = {"": b""}
+        """Adds words, of which the library only encodes those that aren't made of known ones.
+
+        When there are too many, the half learnt first stays: frequent words turn up early.
+        """
+        if len(self.words) > self.remembered:
+            self.words = dict(islice(self.words.items(), self.remembered // 2))
         parts = {word: divided(word) for word in set(words).difference(self.words)}
         new = list({part for pair in parts.values() for part in pair}.difference(self.words))
         for word, got in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False)):
@@ -151,15 +156,15 @@ def seam(text: str, cut: int) -> int:
 
 
 @cache
-def encoder(path: str) -> Encoder:
+def encoder(path: str, remembered: int = REMEMBERED) -> Encoder:
     """One encoder a Python worker, kept with the words it has learnt."""
-    return Encoder(path)
+    return Encoder(path, remembered)
 
 
 def _result(key, ids: list[bytes], path: str) -> pa.RecordBatch:
     offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype(np.int32)
     flat = np.frombuffer(b"".join(ids), "<u4")
-    numbers, decode = flat.tolist(), encoder(path).decode
+    numbers, decode = flat.tolist(), encoder(path, REMEMBERED_DECODING).decode
     texts = [decode(numbers[a:b]) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
     return pa.RecordBatch.from_arrays(
         [key, pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.astype(np.int32))), pa.array(texts, pa.string())],
@@ -182,10 +187,10 @@ def encoded(docs: DataFrame, path: str | None = None, key: str = "doc_id", text:
     schema = "id long, ids array<int>, decoded string"
 
     def whole(batches):
-        encode = encoder(path).encode
+        encode = encoder(path, REMEMBERED_DECODING).encode
         for batch in batches:
-            for at in range(0, batch.num_rows, 128):
-                part = batch.slice(at, 128)
+            for at in range(0, batch.num_rows, 32):
+                part = batch.slice(at, 32)
                 yield _result(part.column(0), [encode(x) for x in part.column(1).to_pylist()], path)
 
     def pieces(batches):
@@ -198,7 +203,7 @@ def encoded(docs: DataFrame, path: str | None = None, key: str = "doc_id", text:
                     at = end
 
     def leaves(batches):
-        encode = encoder(path).encode
+        encode = encoder(path, REMEMBERED_DECODING).encode
         for frame in batches:
             yield frame.assign(ids=[encode(x) for x in frame["text"]])
 
@@ -206,7 +211,7 @@ def encoded(docs: DataFrame, path: str | None = None, key: str = "doc_id", text:
         frame = frame.sort_values("at")
         parts = list(zip(frame["text"], frame["ids"]))
         while len(parts) > 1:
-            pairs = [(a[0] + b[0], encoder(path).join(a[1], b[1], a[0] + b[0], len(a[0]))) for a, b in zip(parts[::2], parts[1::2])]
+            pairs = [(a[0] + b[0], encoder(path, REMEMBERED_DECODING).join(a[1], b[1], a[0] + b[0], len(a[0]))) for a, b in zip(parts[::2], parts[1::2])]
             parts = pairs + parts[2 * len(pairs):]
         return _result(pa.array(frame["id"].iloc[:1], pa.int64()), [parts[0][1]], path).to_pandas()
 
