@@ -19,18 +19,21 @@ def feature_table(runs: DataFrame, target: str = "top3", test_year: int = 2023)
     History is derived over every loaded year before the split, so test runs see their training
     history. Categorical columns become text levels with 'nan' for missing.
     """
-    h = history.history_features(runs.withColumn("_rh", run_hash()))
-    h = races.with_field_size(h)
-    h = h.withColumn("age_category", age_category("age"))
-    cats = [stringify_level(c).alias(c) for c in CATEGORICAL_FEATURES]
-    nums = [F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES]
-    out = h.select(*KEY, "year", "_rh", *nums, *cats)
+    out = model_columns(history.history_features(runs.withColumn("_rh", run_hash())))
     out = (out.filter(F.col("year") <= test_year)
            .withColumn("label", finish_label("finish", target))
            .withColumn("split", F.when(F.col("year") < test_year, "train").otherwise("test")))
     return out.select(*KEY, "year", "_rh", *FEATURES, "label", "split")
 
 
+def model_columns(h: DataFrame, *others: str) -> DataFrame:
+    """Keys, the 17 features and other columns of runs that have their history."""
+    h = races.with_field_size(h).withColumn("age_category", age_category("age"))
+    cats = [stringify_level(c).alias(c) for c in CATEGORICAL_FEATURES]
+    nums = [F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES]
+    return h.select(*KEY, "year", "_rh", *others, *nums, *cats)
+
+
 def feature_names() -> list[str]:
     """The 17 model features, numeric first."""
     return list(FEATURES)
