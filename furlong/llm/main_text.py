@@ -13,8 +13,8 @@ from furlong.session import ship_package
 
 #: Comments, declarations, elements whose content isn't markup, and tags.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^<>]*>
-    |<(?P<raw>script|style|title|textarea|template|noscript|iframe|svg|math|object|canvas)\b[^<>]*>.*?(?:</(?P=raw)\s*>|\Z)
+    r"""<!--.*?(?:-->|\Z)|<[!?][^<>]*>|<(?:svg|math)(?=[\s/>])[^<>]*/>
+    |<(?P<raw>script|style|title|textarea|template|noscript|iframe|svg|math|object|canvas)(?=[\s/>])[^<>]*>.*?(?:</(?P=raw)\s*>|\Z)
     |<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<more>(?:[^<>"']|"[^"]{0,4096}"|'[^']{0,4096}')*+(?=>)|[^<>]*+)>""", re.X | re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")

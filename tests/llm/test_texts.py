@@ -131,6 +131,12 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert main_text("<a href='" * 20_000) is not None
 
 
+@pytest.mark.parametrize("tag", ["<svg-icon>", "<title-bar>", "<canvas-x a=1>", "<svg/>", '<svg class="i" />', "<math/>"])
+def test_text_after_tags_named_like_raw_ones_stays(tag):
+    assert main_text(f"<article><p>Before.</p>{tag}<p>After.</p></article>") == "Before.\n\nAfter."
+    assert main_text("<article><p>Before.</p><svg a=1><title>no</title></svg><p>After.</p></article>") == "Before.\n\nAfter."
+
+
 def arc(version, records):
     """An archive of invented records."""
     about = f"{version} 0 Test\nURL\n\n".encode()
