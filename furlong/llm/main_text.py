@@ -39,7 +39,8 @@ def main_text(page: str) -> str:
 
     Each paragraph gives points for its length and commas to the elements around it, the nearest
     one most. An element's points are discounted by its share of linked text. The element with the
-    most is kept, and of its siblings those with a fifth of that, long paragraphs and headings.
+    most is kept, or the whole article or main element around it, and of its siblings those with a
+    fifth of that, long paragraphs and headings.
     Menus, page headers and footers, sidebars, notices, adverts, forms and comments are left out,
     and within the text lists that are mostly links.
     """
@@ -136,13 +137,18 @@ def main_text(page: str) -> str:
     dense = [b / a if a else 0.0 for a, b in zip(size, linked)]
     score = [(e + p) * (1 - d) if e else 0.0 for e, p, d in zip(earned, points, dense)]
     best = max(range(len(tag)), key=lambda i: (score[i], -i))
+    enough, around, node = score[best] / 5, {}, best
+    while node:  # the outermost of each kind
+        around[tag[node]] = node
+        node = up[node]
+    best = around.get("article", around.get("main", best))
 
     kept = [False] * len(tag)
     for node in range(len(tag)):
         if node == best or kept[up[node]] and node:
             kept[node] = not (tag[node] in {"ul", "ol", "div", "section", "table"} and dense[node] > 0.5 and node != best)
         elif node and up[node] == up[best] and best and not out[node]:
-            kept[node] = (score[node] >= score[best] / 5 or tag[node] in {"h1", "h2"} or tag[node] == "p" and size[node] >= 80 and dense[node] < 0.25)
+            kept[node] = (score[node] >= enough or tag[node] in {"h1", "h2"} or tag[node] == "p" and size[node] >= 80 and dense[node] < 0.25)
     return "\n\n".join(text for block, text in blocks if kept[block])
 
 

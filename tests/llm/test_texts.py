@@ -137,6 +137,15 @@ def test_text_after_tags_named_like_raw_ones_stays(tag):
     assert main_text("<article><p>Before.</p><svg a=1><title>no</title></svg><p>After.</p></article>") == "Before.\n\nAfter."
 
 
+@pytest.mark.parametrize("paragraphs", [1, 3, 10, 60])
+def test_an_article_is_kept_whole_whatever_its_length(paragraphs):
+    # An invented page.
+    body = [f"Paragraph {i}, with commas, and enough words, to count as text of some length, as articles have." for i in range(paragraphs)]
+    page = f"""<nav>Menu</nav><article><header><h1>Title</h1></header><div class=body>{"".join(f"<p>{x}</p>" for x in body)}</div>
+    <h3>More</h3><ul><li>item</ul><blockquote>Quote.</blockquote><section><p>Short part.</p></section><div class=share>Share</div><p>Short end.</p></article>"""
+    assert main_text(page).split("\n\n") == ["Title", *body, "More", "item", "Quote.", "Short part.", "Short end."]
+
+
 def arc(version, records):
     """An archive of invented records."""
     about = f"{version} 0 Test\nURL\n\n".encode()
