@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from heapq import heapify, heappop, heappush
 from html import unescape
 
 import pyarrow as pa
@@ -30,10 +32,57 @@ ASIDE_NAMES = {"ad", "ads", "advert", "advertisement", "advertising", "banner",
                "cookies", "disqus", "footer", "gdpr", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "overlay",
                "pagination", "popup", "promo", "promotion", "related", "replies", "reply", "share", "sharing", "sidebar", "signup", "social", "sponsor",
                "sponsored", "subscribe", "toolbar", "widget"}
+COMMENT_NAMES = {"comment", "comments", "disqus", "replies", "reply"}
 MAIN_NAMES = {"article", "body", "content", "entry", "main", "post", "story", "text"}
 PARAGRAPHS = {"p", "pre", "blockquote", "li", "dd", "dt", "td", "th", "h1", "h2", "h3", "h4", "h5", "h6", "figcaption", "caption", "summary"}
 
 
+def _left_out(tag: list[str], up: list[int], barred: list[str], blocks: list[tuple[int, int, str, int]]) -> list[bool]:
+    """Which elements are left out: those barred by tag or name, with all they hold.
+
+    A name such as has-sidebar also stands on wrappers of the whole page. So an element barred by
+    name comes back, without what is barred within it, if it holds more text than all that is left
+    in; a quarter of that is enough if it holds an article, main or h1 element and none is left in.
+    Comments are often longer than what they are about: they need ten times the text, and no
+    article or main element left in.
+    """
+    # The nearest element barred by name that each lies in or is, 0 for none; -1 for those barred by tag and all in them.
+    owner, inner = [0] * len(tag), defaultdict(list)
+    for node in range(1, len(tag)):
+        above = owner[up[node]]
+        owner[node] = -1 if above < 0 or barred[node] == "tag" else node if barred[node] else above
+        if owner[node] == node:
+            inner[above].append(node)
+    # By owner: characters, article and main elements, and h1 elements; then the same with all that lies deeper.
+    own = defaultdict(lambda: [0, 0, 0])
+    for node, name in enumerate(tag):
+        if name in {"article", "main", "h1"}:
+            own[owner[node]][1 + (name == "h1")] += 1
+    for _, node, text, _ in blocks:
+        own[owner[node]][0] += len(text)
+    whole = {node: list(own[node]) for nodes in inner.values() for node in nodes}
+    for node in sorted(whole, reverse=True):
+        if above := owner[up[node]]:
+            whole[above] = [a + b for a, b in zip(whole[above], whole[node])]
+
+    back, (free, articles, titles) = {0}, own[0]
+    waiting = [(-whole[x][0], x) for x in inner[0]]
+    heapify(waiting)
+    while waiting:
+        _, node = heappop(waiting)
+        size, *landmarks = whole[node]
+        if barred[node] == "comments":
+            returns = size > 10 * free and not articles
+        else:
+            returns = size > free or 4 * size > free and any(landmarks) and not articles + titles
+        if returns:
+            back.add(node)
+            free, articles, titles = free + own[node][0], articles + own[node][1], titles + own[node][2]
+            for x in inner[node]:
+                heappush(waiting, (-whole[x][0], x))
+    return [x not in back for x in owner]
+
+
 def main_text(page: str) -> str:
     """The main text's blocks in page order, two line breaks between them.
 
@@ -44,8 +93,8 @@ def main_text(page: str) -> str:
     Menus, page headers and footers, sidebars, notices, adverts, forms and comments are left out,
     and within the text lists that are mostly links.
     """
-    # Of each element: its tag, parent, whether it is left out, points, characters, linked characters.
-    tag, up, out, points, size, linked = ["#page"], [0], [False], [0.0], [0], [0]
+    # Of each element: its tag, parent, what bars it from the text, points.
+    tag, up, barred, points = ["#page"], [0], [""], [0.0]
     blocks, now, now_linked, links, at, here = [], [], 0, 0, 0, 0
 
     def say(text: str) -> None:
@@ -58,13 +107,11 @@ def main_text(page: str) -> str:
         nonlocal now, now_linked
         if now:
             text = " ".join(unescape("".join(now)).split())
-            if text and not out[here]:
+            if text:
                 block = here
                 while tag[block] in INLINE:
                     block = up[block]
-                blocks.append((block, text))
-                size[block] += len(text)
-                linked[block] += min(now_linked, len(text))
+                blocks.append((block, here, text, min(now_linked, len(text))))
         now, now_linked = [], 0
 
     def leave(node: int) -> None:
@@ -106,25 +153,25 @@ def main_text(page: str) -> str:
                     if ends and (node := innermost(ends, stop)):
                         leave(node)
             words = {w.lower() for m in NAMES.finditer(found["more"]) for w in WORDS.findall(m[1] or m[2] or m[3] or "")} if found["more"] else set()
-            gone = out[here] or name in ASIDE and not (name == "header" and innermost({"article", "main"}, set())) or (
-                bool(words & ASIDE_NAMES) and name not in {"body", "html", "article", "main"})
-            if gone and not out[here] and name in INLINE:
-                gone = bool(words & ASIDE_NAMES)
+            aside = name in ASIDE and not (name == "header" and innermost({"article", "main"}, set()))
+            named = words & ASIDE_NAMES if name not in {"body", "html", "article", "main"} else None
             tag.append(name)
             up.append(here)
-            out.append(gone)
+            barred.append("tag" if aside else "comments" if named and named & COMMENT_NAMES else "name" if named else "")
             points.append(25.0 if name in {"article", "main"} else 5.0 if words & MAIN_NAMES and name not in INLINE else 0.0)
-            size.append(0)
-            linked.append(0)
             here = len(tag) - 1
             links += name == "a"
     say(page[at:])
     close_block()
+    out = _left_out(tag, up, barred, blocks)
+    blocks = [x for x in blocks if not out[x[1]]]
     if not blocks:
         return ""
 
-    earned = [0.0] * len(tag)
-    for block, text in blocks:
+    earned, size, linked = [0.0] * len(tag), [0] * len(tag), [0] * len(tag)
+    for block, _, text, in_links in blocks:
+        size[block] += len(text)
+        linked[block] += in_links
         worth, node = 1 + text.count(",") + min(len(text) / 100, 3), up[block] if tag[block] in PARAGRAPHS else block
         for share in (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12):
             earned[node] += worth * share
@@ -149,7 +196,7 @@ def main_text(page: str) -> str:
             kept[node] = not (tag[node] in {"ul", "ol", "div", "section", "table"} and dense[node] > 0.5 and node != best)
         elif node and up[node] == up[best] and best and not out[node]:
             kept[node] = (score[node] >= enough or tag[node] in {"h1", "h2"} or tag[node] == "p" and size[node] >= 80 and dense[node] < 0.25)
-    return "\n\n".join(text for block, text in blocks if kept[block])
+    return "\n\n".join(text for block, _, text, _ in blocks if kept[block])
 
 
 def extracted(pages: DataFrame, key: str = "page_id", html: str = "html", also: tuple[str, ...] = ()) -> DataFrame:

@@ -146,6 +146,17 @@ def test_an_article_is_kept_whole_whatever_its_length(paragraphs):
     assert main_text(page).split("\n\n") == ["Title", *body, "More", "item", "Quote.", "Short part.", "Short end."]
 
 
+@pytest.mark.parametrize("name", ["layout has-sidebar", "no-comments", "with-banner"])
+@pytest.mark.parametrize("inside", ["<article>{}</article>", "<main>{}</main>", "<h1>Title</h1>{}", "<div>{}</div>"])
+def test_a_wrapper_named_like_an_aside_keeps_its_text(name, inside):
+    # Invented pages.
+    text = "<p>First paragraph, with commas.</p><p>Second one.</p><div class=sidebar><p>Aside.</p></div><div class=comments><p>Nice.</p></div>"
+    page = f'<nav>Menu</nav><div class="{name}"><div class="has-menu">{inside.format(text)}</div></div><div class=ad>Buy</div><footer><p>End.</p></footer>'
+    assert main_text(page).removeprefix("Title\n\n") == "First paragraph, with commas.\n\nSecond one."
+    longer = f"<article><p>Short text.</p></article><div id=comments>{'<article><p>Nice, very good, thanks, a lot.</p></article>' * 9}</div>"
+    assert main_text(longer) == "Short text."
+
+
 def arc(version, records):
     """An archive of invented records."""
     about = f"{version} 0 Test\nURL\n\n".encode()
