@@ -15,7 +15,7 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
     factors = np.full(n, base, np.uint64)
     factors[0] = 1
     return np.cumprod(factors)
@@ -23,7 +23,7 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 #: Bytes hashed at a time; longer inputs go on block by block, so memory stays bounded.
 _BLOCK = 1 << 16
-_UP, _DOWN = _powers(_BASE, _BLOCK), _powers(_INVERSE, _BLOCK)
+_UP, _DOWN = powers(_BASE, _BLOCK), powers(_INVERSE, _BLOCK)
 
 
 def mix(x: np.ndarray) -> np.ndarray:

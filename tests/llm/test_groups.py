@@ -83,6 +83,38 @@ def test_repeated_lines_go_after_their_first_place(spark):
     assert without_repeats(table(spark, [])).count() == 0
 
 
+def test_repeated_passages_go_wherever_they_begin_and_end(spark):
+    rng = random.Random(5)
+    say = lambda n: [f"é{rng.randint(0, 10**6)}" for _ in range(n)]
+    passages, texts = [say(n) for n in (20, 21, 33, 50, 200)], []
+    for i in range(40):
+        parts = [say(rng.randint(1, 40))]
+        for _ in range(rng.randint(0, 2)):
+            passage = rng.choice(passages)
+            a = rng.randint(0, len(passage) - 15)
+            parts += [passage[a:rng.randint(a + 15, len(passage))] if i % 3 else passage, say(rng.randint(1, 30))]
+        texts.append("".join(w + rng.choice("      \n") for part in parts for w in part).strip())
+    texts += ["das " * 50 + "end", texts[3]]
+    seen, want = set(), []
+    for text in texts:
+        words, gone, places = text.split(), set(), {}
+        for at in range(len(words) - 19):
+            window = tuple(words[at:at + 20])
+            if window in seen:
+                gone |= set(range(at, at + 20))
+            elif window in places:
+                gone |= set(range(max(at, places[window] + 20), at + 20))
+            places.setdefault(window, at)
+        seen |= set(places)
+        want.append([w for i, w in enumerate(words) if i not in gone])
+    assert sum(len(t.split()) for t in texts) > sum(map(len, want)) + 500
+    for r in without_repeats(table(spark, texts), least_words=1000).collect():
+        text, left = texts[r["doc_id"]], r["text"]
+        assert left.split() == want[r["doc_id"]]
+        assert len(r["removed"]) == r["n_removed"] and all(text[x["start"]:][:x["length"]].strip() for x in r["removed"])
+        assert sum(len(text[x["start"]:][:x["length"]].split()) for x in r["removed"]) == len(text.split()) - len(left.split())
+
+
 @pytest.mark.parametrize("shards", [1, 5, 16])
 def test_jump_shards_follow_the_published_loop(spark, shards):
     def plain(key, n):
