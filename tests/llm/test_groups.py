@@ -1,12 +1,13 @@
 """Copies, near copies, repeated lines and shards on small tables that the tests build."""
 
+import hashlib
 import itertools
 import random
 import re
 
 import pytest
 
-from furlong.llm.exact_copies import exact_copies
+from furlong.llm.exact_copies import documents_with_copies, exact_copies
 from furlong.llm.near_copies import near_copies
 from furlong.llm.repeated_lines import without_repeats
 from furlong.llm.shards import jump_shard, numbered
@@ -34,6 +35,14 @@ def test_exact_copies_of_repeated_rows_and_of_none(spark):
     assert exact_copies(table(spark, [])).count() == 0
 
 
+def test_documents_keep_their_digests_when_keys_repeat_or_are_null(spark, tmp_path):
+    texts = ["a", "b", "b", None, "a"]
+    table(spark, texts, [5, 5, None, None, 6]).write.parquet(f"{tmp_path}/documents.parquet")
+    got = documents_with_copies(spark, str(tmp_path)).collect()
+    assert sorted((r["doc_id"] or 0, r["text_sha256"]) for r in got) == sorted(
+        (i, hashlib.sha256((t or "").encode()).hexdigest()) for i, t in zip([5, 5, 0, 0, 6], texts))
+
+
 def shingles(text, width):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(words[i:i + width]) for i in range(max(len(words) - width + 1, min(len(words), 1)))}
