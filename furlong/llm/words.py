@@ -9,8 +9,9 @@ _RNG = np.random.default_rng(20240607)
 #: A random number per byte; A-Z share those of a-z, so hashing also lower-cases.
 _BYTE = _RNG.integers(0, 2**64, 256, dtype=np.uint64)
 _BYTE[65:91] = _BYTE[97:123]
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Bytes between words.
+SPACE = np.zeros(256, bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 
@@ -44,14 +45,14 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[at[0]:at[-1]], at - at[0]
 
 
-def words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Words are runs of bytes other than space and 9 to 13, with A-Z lower-cased.
+def words(column: pa.Array, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words are runs of bytes other than those marked in `between`, with A-Z lower-cased.
 
     Returns each word's 64-bit hash, its first byte and the byte after it, and the index of
     each text's first word (one more than texts). Words never reach over two texts.
     """
     raw, at = text_bytes(column)
-    inside = np.concatenate([[False], ~_SPACE[raw], [False]])
+    inside = np.concatenate([[False], ~between[raw], [False]])
     begins, ends = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
     cuts = at[(at > 0) & (at < len(raw))]
     cuts = cuts[inside[cuts] & inside[cuts + 1]]
