@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furlong.llm.tables import components, documents, in_slots, join_groups, keep, slot
+from furlong.llm.tables import components, documents, join_groups, keep
 from furlong.llm.words import mix, shingle_sets
 from furlong.session import ship_package
 
@@ -47,7 +47,7 @@ def _describe(width: int):
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                value, begin = shingle_sets(part.column(1), width)
+                value, begin = shingle_sets(part.column(2), width)
                 size = np.diff(begin)
                 full = np.flatnonzero(size)
                 total = lambda x: np.add.reduceat(x, begin[:-1][full]) if len(full) else np.zeros(0, np.uint64)
@@ -59,10 +59,10 @@ def _describe(width: int):
                 where = np.full(part.num_rows, -1)
                 where[full] = np.arange(len(full))
                 yield pa.RecordBatch.from_arrays([
-                    part.column(0), pa.array(size, pa.int64()),
+                    part.column(0), part.column(1), pa.array(size, pa.int64()),
                     pa.array([digest[16 * k:16 * k + 16] if k >= 0 else None for k in where], pa.binary()),
                     pa.array([key[k].view(np.int64) if k >= 0 else None for k in where], pa.list_(pa.int64())),
-                ], ["id", "n_shingles", "digest", "bands"])
+                ], ["id", "mark", "n_shingles", "digest", "bands"])
     return run
 
 
@@ -110,47 +110,95 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
     `percent` percent of their union in common; a group is all that links reach. Returns a row
     per input row: key, n_shingles, component_id (the group's smallest key) and kept (the row
     whose key that is). A text of fewer words is one shingle; null and blank texts have none
-    and stay alone. Rows that repeat a key share its group. Other columns don't matter.
+    and stay alone. Rows that repeat a key are each grouped by their own text. Other columns
+    don't matter.
 
     Equal sets are merged first, so only different ones are compared. Documents that share a
-    band meet through the band's smallest key; what is joined so is compared in blocks of
-    bounded size, each pair of blocks in a task of its own, however large a group is.
+    band meet through the band's first set. A group joined so that is too large for one task is
+    compared with one of its members; what that settles is left out and the rest goes on.
     """
     ship_package(docs.sparkSession)
-    plain = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
-    rows = keep(plain.mapInArrow(_describe(width), "id long, n_shingles long, digest binary, bands array<long>"), "shingles")
-    sets = keep(rows.filter("digest is not null").groupBy("digest").agg(
-        F.min("id").alias("first"), F.count("*").alias("k"), F.min(F.struct("id", "bands"))["bands"].alias("bands")), "sets")
-    banded = sets.select("first", F.explode("bands").alias("band"))
-    shared = keep(banded.groupBy("band").agg(F.min("first").alias("lead"), F.count("*").alias("k")).filter("k > 1"), "bands")
-    maybe = join_groups(in_slots(banded, shared.select(slot("band").alias("slot")), "band"), shared, ["band"], "k")
-    rough = keep(components(maybe.select(F.col("first").alias("a"), F.col("lead").alias("b"))), "rough")
-    links = _compare(plain, rough, width, percent)
-    fine = components(links)
-    named = keep(sets.select("digest", "first", "k").join(fine.withColumnRenamed("node", "first"), "first", "left")
-                 .select("digest", "k", F.coalesce("component", "first").alias("component_id")), "named")
+    plain = docs.select(F.col(key).cast("long").alias("id"), F.xxhash64(F.col(text).cast("string")).alias("mark"), F.col(text).cast("string").alias("text"))
+    rows = keep(plain.mapInArrow(_describe(width), "id long, mark long, n_shingles long, digest binary, bands array<long>"), "shingles")
+    one = F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "mark", "bands"))
+    sets = keep(rows.filter("digest is not null").groupBy("digest").agg(one.alias("one"), F.count("*").alias("k"))
+                .select("digest", "k", "one.*").withColumn("node", F.monotonically_increasing_id()), "sets")
+    banded = sets.select("node", F.explode("bands").alias("band"))
+    shared = keep(banded.groupBy("band").agg(F.min("node").alias("lead"), F.count("*").alias("k")).filter("k > 1"), "bands")
+    rough = components(join_groups(banded, shared, ["band"], "k").select(F.col("node").alias("a"), F.col("lead").alias("b")))
+    wanted = keep(rough.join(sets.select("node", F.col("id").alias("first"), F.col("mark").alias("first_mark")), "node"), "rough")
+    texts = plain.join(wanted, (F.col("mark") == F.col("first_mark")) & F.col("id").eqNullSafe(F.col("first"))).groupBy("node", "component").agg(F.first("text").alias("text"))
+    fine = components(_links(keep(texts.withColumn("outside", F.lit(True)), "compared"), width, percent))
+    grouped = keep(sets.select("digest", "k", "id", "node").join(fine, "node", "left").withColumn("component", F.coalesce("component", "node")), "grouped")
+    least = keep(grouped.groupBy("component").agg(F.min("id").alias("component_id"), F.count("*").alias("n")), "least")
+    named = keep(join_groups(grouped, least, ["component"], "n").select("digest", "k", "component_id"), "named")
     found = join_groups(rows.filter("digest is not null").select("id", "n_shingles", "digest"), named, ["digest"], "k")
     alone = rows.filter("digest is null").select("id", "n_shingles", F.col("id").alias("component_id"))
     return found.select("id", "n_shingles", "component_id").unionByName(alone).select(
         F.col("id").alias(key), "n_shingles", "component_id", F.expr("id <=> component_id").alias("kept"))
 
 
-def _compare(plain: DataFrame, rough: DataFrame, width: int, percent: int) -> DataFrame:
-    """Confirmed links within each rough group, block against block."""
-    wanted = in_slots(plain, rough.select(slot("node").alias("slot")), "id")
-    texts = wanted.join(rough, wanted["id"] == rough["node"]).groupBy("id", "component").agg(F.first("text").alias("text"))
-    texts = keep(texts.withColumn("bytes", F.octet_length("text").cast("long")), "compared")
-    groups = texts.groupBy("component").agg(F.count("*").alias("k"), F.sum("bytes").alias("bytes")).select(
-        "component", "k", F.ceil(F.greatest(F.col("k") / (BLOCK // 2), F.col("bytes") / (BLOCK_BYTES // 2))).cast("int").alias("parts"))
-    dealt = join_groups(texts.drop("bytes"), keep(groups, "groups"), ["component"], "k").withColumn(
-        "part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+def _links(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Confirmed links that join each rough group as all of its links would.
+
+    Groups that fit into one task are compared there. Each larger one is compared with one of its
+    members, the lead. The distance 1 - similarity obeys the triangle inequality, so a member
+    linked to the lead needs no further look unless it is so far from it that members outside may
+    be within reach. Once a turn no longer settles half of the rows, the rest meets block by block.
+    """
+    found, before = [], None
+    while True:
+        groups = keep(texts.groupBy("component").agg(
+            F.count("*").alias("k"), F.sum(F.octet_length("text").cast("long")).alias("bytes"), F.min(F.struct(~F.col("outside"), "node"))["node"].alias("lead")).select(
+            "component", "k", "lead", F.ceil(F.greatest(F.col("k") / (BLOCK // 2), F.col("bytes") / (BLOCK_BYTES // 2))).cast("int").alias("parts")), "groups")
+        left = groups.filter("parts > 2").agg(F.sum("k")).first()[0] or 0
+        dealt = join_groups(texts, groups, ["component"], "k").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+        if not left or before and 2 * left > before:
+            return _union(found + [_blocks(dealt, width, percent)])
+        found.append(keep(_blocks(dealt.filter("parts <= 2"), width, percent), "links"))
+        large, before = dealt.filter("parts > 2"), left
+        leads = keep(large.filter("node = lead").select("component", "parts", "text"), "leads").select(
+            "component", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "text")
+        measured = keep(large.select("component", "part", "node", "lead", "text").groupBy("component", "part").cogroup(leads.groupBy("component", "part"))
+                        .applyInPandas(_against(width, percent), "component long, node long, lead long, linked boolean, distance double"), "distances")
+        found.append(measured.filter("linked and node != lead").select(F.col("node").alias("a"), F.col("lead").alias("b")))
+        # Groups with members outside, and the least distance of those.
+        open_ = keep(measured.groupBy("component").agg(F.min(F.expr("if(linked, null, distance)")).alias("nearest"), F.count("*").alias("k")).filter("nearest is not null"), "open")
+        rest = join_groups(measured, open_, ["component"], "k").filter(
+            (F.col("node") != F.col("lead")) & (~F.col("linked") | (F.col("distance") + (1 - percent / 100) + 1e-9 >= F.col("nearest"))))
+        texts = keep(texts.select("node", "component", "text").join(rest.select("node", (~F.col("linked")).alias("outside")), "node"), "compared")
+
+
+def _union(tables: list[DataFrame]) -> DataFrame:
+    out = tables[0]
+    for table in tables[1:]:
+        out = out.unionByName(table)
+    return out
+
+
+def _against(width: int, percent: int):
+    """Measures one part of a group against the group's lead."""
+    def run(part: pd.DataFrame, lead: pd.DataFrame) -> pd.DataFrame:
+        if part.empty:
+            return pd.DataFrame({"component": [], "node": [], "lead": [], "linked": [], "distance": []})
+        value, begin = shingle_sets(pa.array([*part["text"], lead["text"].iloc[0]], pa.large_string()), width)
+        last = value[begin[-2]:]
+        inside = np.concatenate([[0], np.cumsum(last[np.minimum(np.searchsorted(last, value), len(last) - 1)] == value)])
+        shared = np.diff(inside[begin])[:-1]
+        union = np.diff(begin)[:-1] + len(last) - shared
+        return part[["component", "node", "lead"]].assign(linked=100 * shared >= percent * union, distance=1 - shared / union)
+    return run
+
+
+def _blocks(dealt: DataFrame, width: int, percent: int) -> DataFrame:
+    """Confirmed links within each group, block against block."""
     blocks = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
-        "component", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"), "part", "id", "text")
+        "component", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"), "part", "node", "text")
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values("id")
+        frame = frame.sort_values("node")
         value, begin = shingle_sets(pa.array(frame["text"], pa.large_string()), width)
-        return pd.DataFrame(links_in(frame["id"].to_numpy(), value, begin, frame["part"].to_numpy(), percent), columns=["a", "b"])
+        return pd.DataFrame(links_in(frame["node"].to_numpy(), value, begin, frame["part"].to_numpy(), percent), columns=["a", "b"])
 
     return blocks.groupBy("component", "x", "y").applyInPandas(compare, "a long, b long")
 

@@ -68,6 +68,31 @@ def test_near_copies_match_all_pairs(spark):
         assert (got[i]["n_shingles"], got[i]["component_id"], got[i]["kept"]) == (len(sets[i]), group[i], group[i] == i)
 
 
+def test_a_large_group_is_joined_as_all_pairs_would(spark):
+    rng = random.Random(11)
+    base, texts = [f"w{i}" for i in range(60)], []
+    for i in range(1300):  # chains lead from the first copies to ones that are no longer like them
+        copy = list(base if i % 3 else texts[rng.randrange(len(texts))].split() if texts else base)
+        for _ in range(rng.choice([0, 1, 2, 2, 4, 7]) if i % 3 else rng.choice([1, 3, 5])):
+            copy[rng.randrange(60)] = f"new{rng.randint(0, 10**6)}"
+        texts.append(" ".join(copy))
+    sets, group = [shingles(t, 2) for t in texts], list(range(len(texts)))
+    top = lambda i: i if group[i] == i else top(group[i])
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if top(a) != top(b) and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            group[max(top(a), top(b))] = min(top(a), top(b))
+    want = [top(i) for i in range(len(texts))]
+    assert max(map(want.count, set(want))) > 700 and len(set(want)) > 3
+    got = {r["doc_id"]: r["component_id"] for r in near_copies(table(spark, texts), width=2).collect()}
+    assert [got[i] for i in range(len(texts))] == want
+
+
+def test_rows_that_share_a_key_keep_their_own_links(spark):
+    one, other = " ".join(f"a{i}" for i in range(50)), " ".join(f"b{i}" for i in range(50))
+    rows = near_copies(table(spark, [one, other, other + " c", one + " c", one], [5, 5, 7, 8, None])).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"], r["kept"]) for r in rows) == [(0, 5, False), (5, 5, True), (5, 5, True), (7, 5, False), (8, 5, False)]
+
+
 def test_near_copies_of_an_empty_table(spark):
     assert near_copies(table(spark, [])).count() == 0
 
