@@ -13,17 +13,18 @@ from furlong.schema import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
 KEY = ["race_id", "horse", "race_date", "horse_no", "odds", "finish"]
 
 
-def feature_table(runs: DataFrame, target: str = "top3", test_year: int = 2023) -> DataFrame:
+def feature_table(runs: DataFrame, target: str = "top3", test_year: int = 2023, also: tuple[str, ...] = ()) -> DataFrame:
     """Clean runs up to the test year with the 17 features, the label, the split and keys.
 
     History is derived over every loaded year before the split, so test runs see their training
-    history. Categorical columns become text levels with 'nan' for missing.
+    history. Categorical columns become text levels with 'nan' for missing. `also` names further
+    columns of the history to keep.
     """
-    out = model_columns(history.history_features(runs.withColumn("_rh", run_hash())))
+    out = model_columns(history.history_features(runs.withColumn("_rh", run_hash())), *also)
     out = (out.filter(F.col("year") <= test_year)
            .withColumn("label", finish_label("finish", target))
            .withColumn("split", F.when(F.col("year") < test_year, "train").otherwise("test")))
-    return out.select(*KEY, "year", "_rh", *FEATURES, "label", "split")
+    return out.select(*KEY, "year", "_rh", *also, *FEATURES, "label", "split")
 
 
 def model_columns(h: DataFrame, *others: str) -> DataFrame:
@@ -32,27 +33,3 @@ def model_columns(h: DataFrame, *others: str) -> DataFrame:
     cats = [stringify_level(c).alias(c) for c in CATEGORICAL_FEATURES]
     nums = [F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES]
     return h.select(*KEY, "year", "_rh", *others, *nums, *cats)
-
-
-def feature_names() -> list[str]:
-    """The 17 model features, numeric first."""
-    return list(FEATURES)
-
-
-def categorical_feature_names() -> list[str]:
-    """The 11 categorical features."""
-    return list(CATEGORICAL_FEATURES)
-
-
-def select_features(df: DataFrame, features: list[str] | None = None, strict: bool = True,
-                    keep: tuple = ("race_id", "horse", "label")) -> DataFrame:
-    """Identifiers and label beside the model features (the 17, or a caller's list).
-
-    strict=True fails on a missing feature; strict=False skips it.
-    """
-    wanted = list(features or FEATURES)
-    missing = [c for c in wanted if c not in df.columns]
-    if missing and strict:
-        raise ValueError(f"missing feature columns: {missing}")
-    present = [c for c in wanted if c in df.columns]
-    return df.select(*[c for c in keep if c in df.columns], *present)

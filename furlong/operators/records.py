@@ -42,3 +42,10 @@ def evaluation_history(records: DataFrame) -> DataFrame:
                           F.explode("feature_importance").alias("e")).select(
         "recorded_at", "model_name", "kind", F.col("e.feature").alias("name"), F.col("e.importance").alias("value"))
     return metrics.unionByName(imps)
+
+
+def as_entries(log: DataFrame) -> DataFrame:
+    """Appended records, whose metrics and importances are maps, in the form of the stored table."""
+    entries = lambda c, name: F.transform(F.map_entries(c), lambda e: F.struct(e["key"].alias(name), e["value"].alias("value" if name == "name" else "importance")))
+    return log.select("recorded_at", "model_name", F.coalesce(entries("metrics", "name"), F.array()).alias("metrics"),
+                      F.coalesce(entries("feature_importance", "feature"), F.array()).alias("feature_importance"))

@@ -10,10 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furlong.functions import finish_label
-
-# Buckets of the score range used to split the threshold sweep into independent tasks.
-SWEEP_BUCKETS = 1 << 16
-
+from furlong.session import materialize
 
 def labelled_scores(scores: DataFrame, runs: DataFrame, how: str = "inner", target: str = "top3") -> DataFrame:
     """Scores beside the finish of the clean run with the same race id and horse (exact text).
@@ -32,26 +29,23 @@ def precision_recall_curve(df: DataFrame, group: str = "method", score: str = "s
     """Precision and recall at every distinct score t of a group, predicting score >= t.
 
     The sweep needs, for each distinct score, the counts at or above it. Counts are aggregated
-    per distinct score, running sums are taken inside fixed score buckets (so no single task sees
-    a whole group) and each bucket's offset comes from a bucket-total table whose size is bounded
-    by groups x buckets, not by rows.
+    per distinct score and sorted over all tasks, by ranges of the scores that occur, so that
+    scores in a narrow band spread as well. Running sums are taken inside each range, and each
+    range's offset comes from a table with a row per group and range.
     """
-    per_score = df.groupBy(group, score).agg(F.count(F.lit(1)).alias("n"),
-                                             F.sum(F.col(label)).cast("long").alias("pos"))
-    bucket = F.least(F.greatest(F.floor(F.col(score) * SWEEP_BUCKETS), F.lit(0)),
-                     F.lit(SWEEP_BUCKETS - 1)).cast("int")
-    per_score = per_score.withColumn("_b", bucket)
+    per_score = df.groupBy(group, score).agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(label)).cast("long").alias("pos"))
+    # Written, so that a range keeps its scores whatever is computed again.
+    ranged = materialize(per_score.repartitionByRange(F.col(group), F.col(score).desc()).withColumn("_b", F.spark_partition_id()), "score_counts")
     inner = Window.partitionBy(group, "_b").orderBy(F.col(score).desc()).rowsBetween(Window.unboundedPreceding, 0)
-    per_score = (per_score.withColumn("_in_n", F.sum("n").over(inner))
-                 .withColumn("_in_pos", F.sum("pos").over(inner)))
-    totals = per_score.groupBy(group, "_b").agg(F.sum("n").alias("_bn"), F.sum("pos").alias("_bpos"))
-    above = Window.partitionBy(group).orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    summed = ranged.withColumn("_in_n", F.sum("n").over(inner)).withColumn("_in_pos", F.sum("pos").over(inner))
+    totals = ranged.groupBy(group, "_b").agg(F.sum("n").alias("_bn"), F.sum("pos").alias("_bpos"))
+    above = Window.partitionBy(group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (totals.withColumn("_off_n", F.coalesce(F.sum("_bn").over(above), F.lit(0)))
                .withColumn("_off_pos", F.coalesce(F.sum("_bpos").over(above), F.lit(0)))
                .withColumn("_all_n", F.sum("_bn").over(Window.partitionBy(group)))
                .withColumn("_all_pos", F.sum("_bpos").over(Window.partitionBy(group)))
                .select(group, "_b", "_off_n", "_off_pos", "_all_n", "_all_pos"))
-    swept = per_score.join(F.broadcast(offsets), [group, "_b"])
+    swept = summed.join(offsets, [group, "_b"])
     predicted = F.col("_off_n") + F.col("_in_n")
     tp = F.col("_off_pos") + F.col("_in_pos")
     return swept.select(
@@ -84,12 +78,6 @@ def best_f1_threshold(curve: DataFrame, group: str = "method") -> DataFrame:
                        F.col("b.accuracy").alias("accuracy"))
 
 
-def apply_threshold(df: DataFrame, thresholds: DataFrame, group: str = "method", score: str = "score") -> DataFrame:
-    """Predicted class (score >= the group's threshold), with thresholds chosen elsewhere."""
-    return (df.join(F.broadcast(thresholds.select(group, "threshold")), group)
-            .withColumn("predicted", (F.col(score) >= F.col("threshold")).cast("int")))
-
-
 def classification_metrics(df: DataFrame, threshold: float = 0.25, group: str = "method",
                            score: str = "score", label: str = "label") -> DataFrame:
     """Accuracy and positive-class precision, recall and F1 at a fixed threshold; 0 on a zero denominator."""

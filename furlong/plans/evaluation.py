@@ -11,7 +11,7 @@ from furlong.operators import races, scoring, summaries
 from furlong.plans.results import clean
 from furlong.sources import tables
 from furlong.sources.sinks import append_records
-from furlong.session import fresh_path, job_path
+from furlong.session import fresh_path, job_path, materialize
 
 METRIC_ORDER = ["threshold", "f1", "precision", "recall", "accuracy",
                 "precision_at_3", "recall_at_3", "hit_rate_at_3", "ndcg_at_3"]
@@ -80,7 +80,10 @@ def top_predictions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def evaluate(df: DataFrame, group: str = "method") -> DataFrame:
-    """Best-F1 threshold with its row metrics, and the four race metrics at 3, as long rows."""
+    """Best-F1 threshold with its row metrics, and the four race metrics at 3, as long rows.
+
+    The labelled scores are written first: the sweep and the races each read them."""
+    df = materialize(df, "labelled_scores")
     row = scoring.best_f1_threshold(scoring.precision_recall_curve(df, group=group), group=group)
     race = race_metrics(df, group)
     row_long = row.select(group, F.explode(F.create_map(*[x for m in ["threshold", "f1", "precision", "recall", "accuracy"]

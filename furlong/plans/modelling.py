@@ -2,20 +2,20 @@
 
 All fits run on the cluster through MLlib; no rows are collected to the driver. The encoded
 feature table is written to the warehouse once per data folder and session, and trained models
-are kept in the model store, so jobs sharing a model (the tuned model serves the learning
-curve, the Shapley values and the evaluation) train it once.
+are kept in the model store, so jobs sharing a model (scores, importances, the learning curve
+and Shapley values) train it once. All take other settings than the base ones, such as TUNED.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furlong.models import baseline, calibration, tuning
 from furlong.models.boosting import (
-    BASE, MODEL_INPUTS, TUNED, encode, fit, positive_probability,
+    BASE, MODEL_INPUTS, BoostParams, encode, fit, positive_probability,
 )
 from furlong.models.boosting import feature_importance as importances
 from furlong.models.encoding import ordered_target_encoding
@@ -25,7 +25,8 @@ from furlong.operators import splits
 from furlong.plans import evaluation
 from furlong.plans.results import clean, stored_runs
 from furlong.schema import FEATURES
-from furlong.session import fresh_path, materialize, table_path
+from furlong.session import job_path, materialize
+from furlong.sources import tables
 from furlong.sources.sinks import append_records
 
 TEST_YEAR = 2023
@@ -39,14 +40,11 @@ def build_feature_table(spark: SparkSession, root: str, test_year: int = TEST_YE
 
 def prepared(spark: SparkSession, root: str, test_year: int = TEST_YEAR) -> DataFrame:
     """The encoded feature table with race folds and holdout sets, materialized once per session."""
-    # The input's files and their change times, so that new data in a folder is read anew.
-    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(root, "result_rows"))
-    inputs = tuple(sorted(map(tuple, listed.select("path", "modificationTime", "length").collect())))
-    key = (spark.sparkContext.applicationId, inputs, test_year)
+    key = (spark.sparkContext.applicationId, root, tables.state(spark, root, "result_rows"), test_year)
     if key not in _PREPARED:
         # The encoding reads the feature table three times (training prior, level entries and
         # the join back); writing it once keeps the history from being derived three times.
-        table = materialize(feature_table(stored_runs(spark, root), test_year=test_year), "feature_rows")
+        table = materialize(feature_table(stored_runs(spark, root), test_year=test_year, also=("is_debut",)), "feature_rows")
         enc = encode(table)
         enc = splits.race_folds(enc, 3, 42)
         enc = splits.holdout_set(enc, 42)
@@ -71,17 +69,19 @@ def encode_categoricals(spark: SparkSession, root: str, column: str = "jockey",
     return enc.select("race_id", "horse", "race_date", column, F.col(column + "_enc").alias(f"{column}_encoded"))
 
 
-def base_model(spark: SparkSession, root: str):
-    return fit(_train(prepared(spark, root)), BASE, tag="base")
+def trained(spark: SparkSession, root: str, params: BoostParams = BASE):
+    """The classifier trained on all earlier years, and where it is stored."""
+    return fit(_train(prepared(spark, root)), params, tag="base")
 
 
-def tuned_model(spark: SparkSession, root: str):
-    return fit(_train(prepared(spark, root)), TUNED, tag="tuned")
+def _trees(spark: SparkSession, root: str, params: BoostParams):
+    model, path = trained(spark, root, params)
+    return spark.sparkContext.broadcast(load_ensemble(spark, path, model.treeWeights, len(MODEL_INPUTS)))
 
 
 def fit_boosted_classifier(spark: SparkSession, root: str) -> DataFrame:
     """The base classifier trained on earlier years; each test run's top-3 probability."""
-    model, _ = base_model(spark, root)
+    model, _ = trained(spark, root)
     return positive_probability(model, _test(prepared(spark, root))).select("race_id", "horse", "p")
 
 
@@ -90,9 +90,9 @@ def score_runners(spark: SparkSession, root: str) -> DataFrame:
     return fit_boosted_classifier(spark, root).withColumn("predicted", (F.col("p") > 0.5).cast("int"))
 
 
-def calibrated(spark: SparkSession, root: str, method: str) -> DataFrame:
+def calibrated(spark: SparkSession, root: str, method: str, params: BoostParams = BASE) -> DataFrame:
     df = prepared(spark, root)
-    models = calibration.fold_models(_train(df))
+    models = calibration.fold_models(_train(df), params=params)
     maps = (calibration.isotonic_maps if method == "isotonic" else calibration.sigmoid_maps)(_train(df), models)
     return calibration.calibrated_scores(_test(df), models, maps, method)
 
@@ -109,33 +109,29 @@ def calibrate_sigmoid(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """The 17 source features ranked by the base model's importance (summing to 100)."""
-    model, _ = base_model(spark, root)
+    model, _ = trained(spark, root)
     rows = importances(model)
     df = spark.createDataFrame(rows, "feature string, importance double")
     w = Window.orderBy(F.col("importance").desc(), F.col("feature").asc())
     return df.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def learning_curve(spark: SparkSession, root: str) -> DataFrame:
-    """Training log loss and F1 at 0.5 after each boosting iteration of the tuned model."""
-    model, path = tuned_model(spark, root)
-    ens = spark.sparkContext.broadcast(load_ensemble(spark, path, model.treeWeights, len(MODEL_INPUTS)))
-    stats = iteration_stats(_train(prepared(spark, root)), ens, MODEL_INPUTS)
+def learning_curve(spark: SparkSession, root: str, params: BoostParams = BASE) -> DataFrame:
+    """Training log loss and F1 at 0.5 after each boosting iteration."""
+    stats = iteration_stats(_train(prepared(spark, root)), _trees(spark, root, params), MODEL_INPUTS)
     f1 = F.when(F.col("tp") > 0, 2 * F.col("tp") / (2 * F.col("tp") + F.col("fp") + F.col("fn"))).otherwise(0.0)
     return stats.select(F.col("iteration").cast("int"), f1.alias("f1"), (F.col("loss") / F.col("n")).alias("logloss"))
 
 
-def shap_values(spark: SparkSession, root: str) -> DataFrame:
-    """Per test run and source feature: the tuned model's tree Shapley contribution in log-odds."""
-    model, path = tuned_model(spark, root)
-    ens = spark.sparkContext.broadcast(load_ensemble(spark, path, model.treeWeights, len(MODEL_INPUTS)))
-    c = contributions(_test(prepared(spark, root)), ens, MODEL_INPUTS, FEATURES, ["race_id", "horse"])
+def shap_values(spark: SparkSession, root: str, params: BoostParams = BASE) -> DataFrame:
+    """Per test run and source feature: its tree Shapley contribution to the prediction's log-odds."""
+    c = contributions(_test(prepared(spark, root)), _trees(spark, root, params), MODEL_INPUTS, FEATURES, ["race_id", "horse"])
     return c.select("race_id", "horse", "feature", "contribution", "base_value", "p")
 
 
-def shap_summary(spark: SparkSession, root: str) -> DataFrame:
+def shap_summary(spark: SparkSession, root: str, params: BoostParams = BASE) -> DataFrame:
     """Features ranked by mean absolute contribution over the test runs."""
-    s = shap_values(spark, root).groupBy("feature").agg(F.avg(F.abs("contribution")).alias("mean_abs_contribution"))
+    s = shap_values(spark, root, params).groupBy("feature").agg(F.avg(F.abs("contribution")).alias("mean_abs_contribution"))
     w = Window.orderBy(F.col("mean_abs_contribution").desc(), F.col("feature").asc())
     return s.withColumn("rank", F.row_number().over(w).cast("int"))
 
@@ -154,19 +150,13 @@ def tune_hyperparameters(spark: SparkSession, root: str) -> DataFrame:
     return out.select("trial", "learning_rate", "depth", "l2", "iterations", "holdout_f1", "best")
 
 
-def train_and_evaluate(spark: SparkSession, root: str) -> DataFrame:
-    """Isotonic, sigmoid and tuned models on the test year: best-F1 threshold, row metrics and
-    race metrics per model. Writes the metrics table and appends one evaluation record per model."""
-    df = prepared(spark, root)
-    iso = calibrated(spark, root, "isotonic").select("race_id", "horse", "horse_no", "label", F.col("p").alias("score"), F.lit("isotonic").alias("model"))
-    sig = calibrated(spark, root, "sigmoid").select("race_id", "horse", "horse_no", "label", F.col("p").alias("score"), F.lit("sigmoid").alias("model"))
-    model, _ = tuned_model(spark, root)
-    tun = positive_probability(model, _test(df)).select("race_id", "horse", "horse_no", "label", F.col("p").alias("score"), F.lit("tuned").alias("model"))
-    scores = iso.unionByName(sig).unionByName(tun)
-    metrics = evaluation.evaluate(scores, group="model")
-    path = fresh_path(spark, "train_and_evaluate")
-    metrics.write.parquet(path + "/metrics")
-    out = spark.read.parquet(path + "/metrics")
-    records = evaluation.records_from_metrics(out, group="model", recorded_at=datetime.now().replace(microsecond=0))
-    append_records(records, path + "/history")
-    return out.select("model", "metric", "value")
+def train_and_evaluate(spark: SparkSession, root: str, params: BoostParams = BASE, log: str | None = None) -> DataFrame:
+    """Trains the classifier plainly and with both calibrations, and evaluates the three on the test
+    year: best-F1 threshold, row metrics and race metrics per model. Adds one record per model to
+    the log, by default the one that all evaluations over this data folder share."""
+    plain = positive_probability(trained(spark, root, params)[0], _test(prepared(spark, root)))
+    scores = {"uncalibrated": plain} | {method: calibrated(spark, root, method, params) for method in ("isotonic", "sigmoid")}
+    metrics = materialize(evaluation.evaluate(reduce(DataFrame.unionByName, [
+        df.select("race_id", "horse", "horse_no", "label", F.col("p").alias("score"), F.lit(name).alias("model")) for name, df in scores.items()]), group="model"), "model_metrics")
+    append_records(evaluation.records_from_metrics(metrics, group="model"), log or job_path(spark, "evaluation_history", root))
+    return metrics.select("model", "metric", "value")

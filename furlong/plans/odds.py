@@ -36,14 +36,6 @@ def odds_drift_vs_result(spark: SparkSession, root: str) -> DataFrame:
     return od.drift_vs_result(od.odds_drift(tables.odds_snapshots(spark, root)), clean(spark, root))
 
 
-def late_odds_report(spark: SparkSession, root: str) -> DataFrame:
-    return od.late_report(od.late_captures(tables.odds_snapshots(spark, root)))
-
-
-def latest_odds(spark: SparkSession, root: str) -> DataFrame:
-    return od.latest_runner_odds(od.capture_entries(tables.odds_snapshots(spark, root)))
-
-
 def betting_returns(spark: SparkSession, root: str) -> DataFrame:
     """Whether backing each method's top runner would have paid, against backing the favourite."""
     return od.betting_returns(tables.runner_scores(spark, root), tables.result_rows(spark, root))

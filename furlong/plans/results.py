@@ -12,7 +12,7 @@ from furlong.schema import CLEAN_RUN_COLUMNS, JUMP_SURFACE
 from furlong.sources import tables
 from furlong.sources.result_files import read_result_years
 from furlong.sources.sinks import VersionedTable, add_years
-from furlong.session import fresh_path, job_path, materialize
+from furlong.session import job_path, materialize
 
 KEYS = ["race_id", "horse", "race_date"]
 
@@ -46,9 +46,11 @@ def same_day_repeat_starts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest(raw: DataFrame, out: str) -> DataFrame:
-    """Validates and types raw rows, stores dropped ones with their reason, and adds the clean runs to
-    the table by year: a rerun replaces only the years it holds. Returns the whole table."""
-    cleaning.quarantine(raw).write.mode("append").parquet(out + "/quarantine")
+    """Validates and types raw rows, stores dropped ones with their reason by the year of their file,
+    and adds the clean runs to the table by year: a rerun replaces only the years it holds, in both.
+    Returns the whole table of clean runs."""
+    dropped = cleaning.quarantine(raw).withColumn("year", F.substring("source_file", 1, 4).try_cast("int"))
+    add_years(dropped, out + "/quarantine", ["race_id", "horse"])
     return add_years(cleaning.clean_runs(raw), out + "/runs", ["race_id", "horse"]).select(*CLEAN_RUN_COLUMNS)
 
 
@@ -76,18 +78,26 @@ def merge_batch_by_race(existing: DataFrame, batch: DataFrame) -> DataFrame:
     return batch.unionByName(existing.join(batch.select("race_id").distinct(), "race_id", "left_anti"))
 
 
-def merge_results_by_race(spark: SparkSession, root: str, batch_files=("2024.csv", "2025.csv")) -> DataFrame:
+def merge_into(table: VersionedTable, batch: DataFrame) -> DataFrame:
+    """Replaces the races of a batch of clean runs in the table, and returns the whole table.
+
+    The merged table is written as a new version and the pointer swapped atomically, so a stop
+    mid-merge leaves the old table."""
+    table.commit(merge_batch_by_race(table.read(), batch))
+    return table.read().select(*CLEAN_RUN_COLUMNS)
+
+
+def merge_results_by_race(spark: SparkSession, root: str, batch_files=("2024.csv", "2025.csv"), out: str | None = None) -> DataFrame:
     """Upsert newly arrived result files into the clean runs table, replacing whole races.
 
-    The table is versioned: the merged table is written as a new version and the pointer swapped
-    atomically, so a stop mid-merge leaves the old table."""
+    The table begins with the runs of all other files. By default all runs of this job over the
+    same result rows share it."""
     raw = tables.result_rows(spark, root)
     in_batch = F.col("source_file").isin(list(batch_files))
-    table = VersionedTable(spark, fresh_path(spark, "clean_runs_merged"))
-    table.commit(cleaning.clean_runs(raw.filter(~in_batch)))
-    merged = merge_batch_by_race(table.read(), cleaning.clean_runs(raw.filter(in_batch)))
-    table.commit(merged)
-    return table.read().select(*CLEAN_RUN_COLUMNS)
+    table = VersionedTable(spark, out or job_path(spark, "clean_runs_merged", f"{root} {tables.state(spark, root, 'result_rows')}"))
+    if table.current_version() is None:
+        table.commit(cleaning.clean_runs(raw.filter(~in_batch)))
+    return merge_into(table, cleaning.clean_runs(raw.filter(in_batch)))
 
 
 def previous_start_features(spark: SparkSession, root: str) -> DataFrame:

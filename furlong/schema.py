@@ -1,9 +1,7 @@
-"""Column names, the raw text schema, the model's feature spec and run configuration."""
+"""Column names, the raw text schema and the model's feature spec."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 from pyspark.sql import types as T
 
 # Columns of a yearly result file, every field still text, in file order.
@@ -89,18 +87,3 @@ CATEGORICAL_FEATURES = [
     "surface", "distance", "sex", "age_category", "last_class",
 ]
 FEATURES = NUMERIC_FEATURES + CATEGORICAL_FEATURES
-
-
-@dataclass(frozen=True)
-class RunConfig:
-    """What a training and evaluation run uses."""
-
-    test_year: int = 2023
-    target: str = "top3"
-    seed: int = 42
-    folds: int = 3
-    holdout_fraction: float = 0.2
-    smoothing: float = 1.0
-    bad_going: tuple = BAD_GOING
-    features: list = field(default_factory=lambda: list(FEATURES))
-    categorical: list = field(default_factory=lambda: list(CATEGORICAL_FEATURES))

@@ -51,6 +51,20 @@ def test_sweep_matches_brute_force_with_ties_and_odd_scores(spark):
         assert got[t][1] == pytest.approx(tp / labels.sum())
 
 
+def test_scores_in_a_narrow_band_are_swept_in_several_ranges(spark):
+    df = spark.range(4000).selectExpr("'m' as method", "0.5 + id * 1e-12 as score", "cast(id % 3 = 0 as int) as label")
+    whole = "spark.sql.adaptive.coalescePartitions.enabled"  # small ranges would be joined
+    before = spark.conf.get(whole)
+    spark.conf.set(whole, "false")
+    try:
+        curve = scoring.precision_recall_curve(df)
+    finally:
+        spark.conf.set(whole, before)
+    swept = spark.read.parquet(*{f.rsplit("/", 1)[0] for f in curve.inputFiles()})
+    assert swept.groupBy("_b").count().count() >= 4
+    assert [r.predicted for r in curve.orderBy("threshold").collect()] == list(range(4000, 0, -1))
+
+
 def test_fixed_threshold_metrics(spark):
     m = scoring.classification_metrics(scored(spark), 0.5).first()
     assert m.rows == 11

@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from furlong.plans import evaluation, results
+from furlong.plans import evaluation, records, results
 from furlong.session import job_path
 from furlong.sources import result_files
 from furlong.sources.sinks import VersionedTable, append_records, read_records, write_by_year
@@ -81,6 +81,35 @@ def test_yearly_files_become_clean_runs_and_a_rerun_replaces_its_year(spark, tmp
     assert sorted(r.race_id for r in again.collect()) == [202101, 202209]
 
 
+def test_dropped_rows_are_kept_once_however_often_a_file_is_loaded(spark, tmp_path):
+    write_csv(tmp_path / "2021.csv", ["レースID", "馬", "着順", "日付"], [["202101", "アオ", "中止", "2021年1月5日"], ["202102", "アオ", "2", "2021年2月5日"]])
+    for _ in range(2):
+        results.ingest_year_files(spark, str(tmp_path), [2021], str(tmp_path / "out"))
+    kept = spark.read.parquet(str(tmp_path / "out" / "quarantine"))
+    latest = kept.filter(F.col("load") == kept.agg(F.max("load")).first()[0])
+    assert [(r.race_id, r.year) for r in latest.collect()] == [("202101", 2021)]
+
+
+def test_merged_batches_last(spark, tmp_path):
+    runs = "race_id long, horse string, horse_no int, race_date date, finish int, odds double, weight_carried double, final_3f double, going string, " \
+           "surface string, distance int, jockey string, race_class string, meeting string, sex string, age int, year int"
+    rows = lambda *keys: spark.createDataFrame([(race, horse, *[None] * 15) for race, horse in keys], runs)
+    table = VersionedTable(spark, str(tmp_path / "runs"))
+    table.commit(rows((1, "a"), (2, "b")))
+    for _ in range(2):
+        results.merge_into(table, rows((2, "c"), (3, "d")))
+    merged = results.merge_into(table, rows((4, "e")))
+    assert sorted((r.race_id, r.horse) for r in merged.collect()) == [(1, "a"), (2, "c"), (3, "d"), (4, "e")]
+
+
+def test_appended_records_show_up_in_the_history(spark, data_dir, tmp_path):
+    root, log = os.path.join(data_dir, "odd"), str(tmp_path / "log")
+    stored = records.evaluation_history(spark, root).count()
+    for turn in (1, 2):
+        written = evaluation.evaluate_scores(spark, root, log).count()
+        assert records.evaluation_history(spark, root, log).count() == stored + turn * written
+
+
 def test_each_evaluation_adds_a_record_per_method(spark, data_dir):
     root = os.path.join(data_dir, "odd")
     history = job_path(spark, "evaluation_history", root)
