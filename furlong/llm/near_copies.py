@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furlong.llm.tables import components, documents, join_groups, keep
+from furlong.llm.tables import components, documents, in_slots, join_groups, keep, slot
 from furlong.llm.words import mix, shingle_sets
 from furlong.session import ship_package
 
@@ -127,7 +127,8 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
     shared = keep(banded.groupBy("band").agg(F.min("node").alias("lead"), F.count("*").alias("k")).filter("k > 1"), "bands")
     rough = components(join_groups(banded, shared, ["band"], "k").select(F.col("node").alias("a"), F.col("lead").alias("b")))
     wanted = keep(rough.join(sets.select("node", F.col("id").alias("first"), F.col("mark").alias("first_mark")), "node"), "rough")
-    texts = plain.join(wanted, (F.col("mark") == F.col("first_mark")) & F.col("id").eqNullSafe(F.col("first"))).groupBy("node", "component").agg(F.first("text").alias("text"))
+    # The filter only spares most texts the way to other tasks; at worst all of them go once.
+    texts = in_slots(plain, wanted.select(slot("first_mark").alias("slot")), "mark").join(wanted, (F.col("mark") == F.col("first_mark")) & F.col("id").eqNullSafe(F.col("first"))).groupBy("node", "component").agg(F.first("text").alias("text"))
     fine = components(_links(keep(texts.withColumn("outside", F.lit(True)), "compared"), width, percent))
     grouped = keep(sets.select("digest", "k", "id", "node").join(fine, "node", "left").withColumn("component", F.coalesce("component", "node")), "grouped")
     least = keep(grouped.groupBy("component").agg(F.min("id").alias("component_id"), F.count("*").alias("n")), "least")
