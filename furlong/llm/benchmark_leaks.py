@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furlong.llm.tables import documents
+from furlong.llm.tables import documents, keep
 from furlong.llm.words import text_bytes, words
 from furlong.session import ship_package
 
@@ -19,6 +19,10 @@ from furlong.session import ship_package
 ITEMS = 4096
 #: Outputs of a walk that must agree.
 SAMPLED = 4
+#: Longer items are looked for through parts of half as many to as many words.
+LONG = 63
+#: More walks than any settings need that can reach their recall.
+HOPELESS = 1000
 #: Words of documents walked over at a time, so that they stay in a core's cache.
 STRETCH = 1 << 16
 
@@ -46,15 +50,16 @@ def distance_within(item: list[int], region: list[int]) -> tuple[int, int]:
 
 
 class Walk(NamedTuple):
-    """One hash table of item windows: sorted keys, and each one's item and first word in it."""
+    """One hash table of item windows: sorted keys, and each one's part and first word in it."""
 
     step: int
     sampled: list[int]
     turn: int
     keys: np.ndarray
-    item: np.ndarray
+    part: np.ndarray
     shift: np.ndarray
     mask: np.ndarray
+    bits: np.uint64
 
 
 def walk_keys(text: np.ndarray, starts: np.ndarray, sampled: list[int], turn: int) -> np.ndarray:
@@ -72,31 +77,41 @@ def walk_keys(text: np.ndarray, starts: np.ndarray, sampled: list[int], turn: in
 class Search:
     """Looks for items in word sequences by locality-sensitive hashing of edit distance.
 
-    Items are classed by length. Windows as long as the class's shortest item, less a quarter,
-    are taken from documents at every quarter of it, and from items at every word, so that one of
-    each starts at the same word. A random walk over a window turns edits into few differing
-    outputs (the CGK embedding); windows whose walks agree in some sampled outputs are compared
-    exactly. Walks are repeated until they find edited copies of the items themselves with the
-    target recall.
+    An item of more than LONG words is looked for through its parts: of all of them, one at least
+    has no more than its share of the edits. Parts are classed by length. Windows as long as the
+    class's shortest part, less a quarter, are taken from documents at every quarter of it, and
+    from parts at every word, so that one of each starts at the same word. A random walk over a
+    window turns edits into few differing outputs (the CGK embedding); where walks agree in some
+    sampled outputs, the whole item is compared exactly. Walks are repeated until they find edited
+    copies of the parts themselves with the target recall.
     """
 
-    def __init__(self, items: list[np.ndarray], edits: float, recall: float, most: int = 64):
+    def __init__(self, items: list[np.ndarray], edits: float, recall: float):
         self.items, self.edits, self.walks = items, edits, []
         self.distinct = [frozenset(item.tolist()) for item in items]
-        classes, rng = defaultdict(list), np.random.default_rng(16)
+        self.parts, self.owner, self.offset = [], [], []
         for i, item in enumerate(items):
-            classes[1 << (len(item).bit_length() - 1)].append(i)
+            cuts = np.linspace(0, len(item), -(-len(item) // LONG) + 1).astype(int)
+            self.parts += [item[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
+            self.owner += [i] * (len(cuts) - 1)
+            self.offset += cuts[:-1].tolist()
+        classes, rng = defaultdict(list), np.random.default_rng(16)
+        for i, part in enumerate(self.parts):
+            classes[1 << (len(part).bit_length() - 1)].append(i)
         for least, members in classes.items():
-            owner = rng.permutation(np.resize(members, max(200, min(len(members), 1000))))[:1000]
-            parts = []
-            for i in owner:
-                parts += [rng.integers(0, 2**63, rng.integers(least, 2 * least)).astype(np.uint64), self._edited(items[i], rng)]
-            begin = np.cumsum([0] + [len(x) for x in parts])[:-1:2]
-            text, found, turn = np.concatenate(parts), np.zeros(len(owner), bool), 0
-            while turn < most and found.mean() < recall:
+            wanted = rng.permutation(np.resize(members, max(200, min(len(members), 1000))))[:1000]
+            pieces = []
+            for i in wanted:
+                pieces += [rng.integers(0, 2**63, rng.integers(least, 2 * least)).astype(np.uint64), self._edited(self.parts[i], rng)]
+            begin = np.cumsum([0] + [len(x) for x in pieces])[:-1:2]
+            text, found, turn = np.concatenate(pieces), np.zeros(len(wanted), bool), 0
+            while found.mean() < recall:
+                if turn == HOPELESS:
+                    raise ValueError(f"items of {least} words aren't found with recall {recall} when {edits} of them may be edited")
                 walk = self._table(members, least, turn, rng)
-                for item, at in self._agreeing(walk, text):
-                    found[np.searchsorted(begin, at, "right") - 1] |= owner[np.searchsorted(begin, at, "right") - 1] == item
+                for part, at in self._agreeing(walk, text):
+                    place = np.searchsorted(begin, at, "right") - 1
+                    found[place] |= wanted[place] == part
                 self.walks.append(walk)
                 turn += 1
 
@@ -110,31 +125,33 @@ class Search:
     def _table(self, members: list[int], least: int, turn: int, rng) -> Walk:
         window = least - least // 4
         sampled = sorted(rng.choice(window, min(SAMPLED, window), replace=False).tolist())
-        item = np.concatenate([np.full(len(self.items[i]) - window + 1, i) for i in members])
-        shift = np.concatenate([np.arange(len(self.items[i]) - window + 1) for i in members])
-        begin = np.cumsum([0] + [len(x) for x in self.items])
-        keys = walk_keys(np.concatenate(self.items), begin[item] + shift, sampled, turn)
-        order, mask = np.argsort(keys), np.zeros(1 << 20, bool)
-        mask[keys >> np.uint64(44)] = True
-        return Walk(max(1, least // 4), sampled, turn, keys[order], item[order], shift[order], mask)
+        part = np.concatenate([np.full(len(self.parts[i]) - window + 1, i) for i in members])
+        shift = np.concatenate([np.arange(len(self.parts[i]) - window + 1) for i in members])
+        begin = np.cumsum([0] + [len(x) for x in self.parts])
+        keys = walk_keys(np.concatenate(self.parts), begin[part] + shift, sampled, turn)
+        # At most a sixteenth of the mask is set, up to 2^16 windows.
+        order, size = np.argsort(keys), min(20, (16 * len(keys)).bit_length())
+        mask, bits = np.zeros(1 << size, bool), np.uint64(64 - size)
+        mask[keys >> bits] = True
+        return Walk(max(1, least // 4), sampled, turn, keys[order], part[order].astype(np.int32), shift[order].astype(np.int32), mask, bits)
 
     @staticmethod
     def _agreeing(walk: Walk, text: np.ndarray):
-        """Items and the places where they would begin."""
+        """Parts and the places where they would begin."""
         padded = np.concatenate([text, np.zeros(walk.sampled[-1] + 1, np.uint64)])
         for low in range(0, len(text), STRETCH):
             starts = np.arange(-(-low // walk.step) * walk.step, min(low + STRETCH, len(text)), walk.step)
             keys = walk_keys(padded, starts, walk.sampled, walk.turn)
-            some = np.flatnonzero(walk.mask[keys >> np.uint64(44)])
+            some = np.flatnonzero(walk.mask[keys >> walk.bits])
             low_, high_ = np.searchsorted(walk.keys, keys[some]), np.searchsorted(walk.keys, keys[some], "right")
             for start, a, b in zip(starts[some].tolist(), low_.tolist(), high_.tolist()):
                 for i in range(a, b):
-                    yield int(walk.item[i]), start - int(walk.shift[i])
+                    yield int(walk.part[i]), start - int(walk.shift[i])
 
     def find(self, text: np.ndarray, first: np.ndarray) -> list[tuple[int, int, int, int, int]]:
         """Per document and item the closest part within the allowed edits: (document, item, edits,
         first word, word after). Document i has the words from first[i] on."""
-        maybe, best = {(item, at) for walk in self.walks for item, at in self._agreeing(walk, text)}, {}
+        maybe, best = {(self.owner[part], at - self.offset[part]) for walk in self.walks for part, at in self._agreeing(walk, text)}, {}
         begin = first.tolist()
         for item, at in sorted(maybe):
             size = len(self.items[item])
@@ -153,13 +170,13 @@ class Search:
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text",
-          edits: float = 0.2, recall: float = 0.98, least_words: int = 5) -> DataFrame:
+          edits: float = 0.2, recall: float = 0.98, least_words: int = 1) -> DataFrame:
     """Documents that hold a benchmark item, with at most `edits` of its words changed, added or left out.
 
     Returns a row per document and item: key, item, edits (the least number of words), and start
     and length of that part in characters. Copies with fewer edits than allowed are found more
-    surely than `recall`, unchanged ones always. Items of fewer than `least_words` words say too
-    little and aren't searched for; null and blank texts hold none. Rows that repeat a key have
+    surely than `recall`, unchanged ones always. Items of fewer than five words are thus found as
+    they are; `least_words` leaves out those that say too little. Null and blank texts hold none. Rows that repeat a key have
     rows of their own. Other columns don't matter.
 
     Items are searched for in blocks of bounded size, each in one pass over the documents that
@@ -177,6 +194,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str
         held = [(x["item"], word[a:b]) for x, a, b in zip(chosen, first[:-1], first[1:]) if b - a >= least_words]
         if held:
             part = rows.mapInArrow(_searcher([x for x, _ in held], Search([x for _, x in held], edits, recall)), schema)
+            if blocks > 1:  # so that the driver holds one block's tables at a time
+                part = keep(part, "leaks")
             found = part if found is None else found.unionByName(part)
     found = spark.createDataFrame([], schema) if found is None else found
     return found.select(F.col("id").alias(key), F.col("item").alias("item_id"), "edits", "start", "length")

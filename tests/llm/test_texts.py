@@ -10,7 +10,7 @@ import zstandard
 from pyspark.sql import functions as F
 
 from furlong.llm import bpe, quality
-from furlong.llm.benchmark_leaks import distance_within, leaks
+from furlong.llm.benchmark_leaks import Search, distance_within, leaks
 from furlong.llm.frames import SEPARATOR, Frames, framed
 from furlong.llm.main_text import extracted, main_text
 from furlong.llm.token_files import read_tokens, write_tokens
@@ -101,7 +101,7 @@ def test_benchmark_items_are_found_with_edits(spark):
     rng = random.Random(6)
     say = lambda n: [f"w{rng.randint(0, 500)}" for _ in range(n)]
     items = [say(n) for n in (5, 8, 15, 16, 33, 60)]
-    texts, held = [None, "", "w1", " ".join(say(5000))], {}
+    texts, held = [None, "", "short one", " ".join(say(5000))], {2: (92, 0)}
     for i, item in enumerate(items):
         for edits in (0, 1, 2) if len(item) > 14 else (0,):
             copy = list(item)
@@ -110,15 +110,29 @@ def test_benchmark_items_are_found_with_edits(spark):
             held[len(texts)] = (i, edits)
             texts.append(" ".join(say(rng.randint(0, 50)) + copy + say(rng.randint(0, 50))))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("item", F.lit("x"))
-    bench = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)] + [(90, None), (91, ""), (92, "w1")], "item_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)] + [(90, None), (91, ""), (92, "Short")], "item_id long, text string")
     got = leaks(docs, bench).collect()
     assert {r["doc_id"]: (r["item_id"], r["edits"]) for r in got} == held
     for r in got:
-        if r["edits"] == 0:
+        if r["edits"] == 0 and r["item_id"] < 90:
             assert texts[r["doc_id"]][r["start"]:][:r["length"]] == " ".join(items[r["item_id"]])
     assert leaks(docs, bench.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", [8, 20, 64, 300, 1000])
+def test_edited_items_are_found_at_every_length(size):
+    rng = np.random.default_rng(size)
+    say = lambda n: rng.integers(0, 2**63, n).astype(np.uint64)
+    items = [say(size) for _ in range(20)]
+    search, found = Search(items, 0.2, 0.98), 0
+    for turn in range(200):
+        text = np.concatenate([say(rng.integers(3, 80)), search._edited(items[turn % 20], rng), say(50)])
+        hits = search.find(text, np.array([0, len(text)]))
+        assert all(item == turn % 20 and edits <= size // 5 for _, item, edits, _, _ in hits)
+        found += len(hits)
+    assert found >= 194
+
+
 def test_main_text_leaves_out_what_surrounds_it(spark):
     # An invented page.
     page = """<html><body><header><h1>Site</h1></header><div id="cookie-notice"><p>We use cookies, many, all the time.</p></div>
