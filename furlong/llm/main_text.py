@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from html import unescape
 
@@ -13,11 +14,12 @@ from pyspark.sql import functions as F
 
 from furlong.session import ship_package
 
-#: Comments, declarations, elements whose content isn't markup, and tags.
+#: Comments, declarations, elements whose content isn't markup, and the start of tags.
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^<>]*>|<(?:svg|math)(?=[\s/>])[^<>]*/>
     |<(?P<raw>script|style|title|textarea|template|noscript|iframe|svg|math|object|canvas)(?=[\s/>])[^<>]*>.*?(?:</(?P=raw)\s*>|\Z)
-    |<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<more>(?:[^<>"']|"[^"]{0,4096}"|'[^']{0,4096}')*+(?=>)|[^<>]*+)>""", re.X | re.S | re.I)
+    |<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)""", re.X | re.S | re.I)
+ANGLE, ANGLE_OR_QUOTE = re.compile("[<>]"), re.compile("[<>\"']")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -34,9 +36,38 @@ ASIDE_NAMES = {"ad", "ads", "advert", "advertisement", "advertising", "banner",
                "sponsored", "subscribe", "toolbar", "widget"}
 COMMENT_NAMES = {"comment", "comments", "disqus", "replies", "reply"}
 MAIN_NAMES = {"article", "body", "content", "entry", "main", "post", "story", "text"}
+#: Headings within a text.
+HEADINGS = {"h2", "h3", "h4", "h5", "h6"}
 PARAGRAPHS = {"p", "pre", "blockquote", "li", "dd", "dt", "td", "th", "h1", "h2", "h3", "h4", "h5", "h6", "figcaption", "caption", "summary"}
 
 
+def _markup(page: str) -> Iterator[tuple[re.Match, str, int]]:
+    """Each piece of markup, a tag's attributes and where the piece ends. What never ends as a tag is text."""
+    at, more_quotes = 0, {"'": True, '"': True}
+
+    def tag_end(start: int) -> int:
+        now = start
+        while stop := ANGLE_OR_QUOTE.search(page, now):
+            if stop[0] == ">":
+                return stop.start()
+            closing = page.find(stop[0], stop.end()) if stop[0] != "<" and more_quotes[stop[0]] else -1
+            if closing < 0:
+                if stop[0] != "<":  # none follows further on either, so this isn't looked for again
+                    more_quotes[stop[0]] = False
+                break
+            now = closing + 1
+        stop = ANGLE.search(page, start)
+        return stop.start() if stop and stop[0] == ">" else -1
+
+    while found := MARKUP.search(page, at):
+        at = found.end()
+        if not found["tag"]:
+            yield found, "", at
+        elif (end := tag_end(at)) >= 0:
+            yield found, page[at:end], end + 1
+            at = end + 1
+
+
 def _left_out(tag: list[str], up: list[int], barred: list[str], blocks: list[tuple[int, int, str, int]]) -> list[bool]:
     """Which elements are left out: those barred by tag or name, with all they hold.
 
@@ -91,7 +122,7 @@ def main_text(page: str) -> str:
     most is kept, or the whole article or main element around it, and of its siblings those with a
     fifth of that, long paragraphs and headings.
     Menus, page headers and footers, sidebars, notices, adverts, forms and comments are left out,
-    and within the text lists that are mostly links.
+    and within the text lists that are mostly links, unless they stand under a heading.
     """
     # Of each element: its tag, parent, what bars it from the text, points.
     tag, up, barred, points = ["#page"], [0], [""], [0.0]
@@ -131,9 +162,9 @@ def main_text(page: str) -> str:
             node = up[node]
         return node
 
-    for found in MARKUP.finditer(page):
+    for found, attributes, end in _markup(page):
         say(page[at:found.start()])
-        at = found.end()
+        at = end
         name = (found["tag"] or "").lower()
         if not name:
             continue
@@ -152,7 +183,7 @@ def main_text(page: str) -> str:
                 for ends, stop in ((ENDS.get(name), {"ul", "ol", "dl", "table"}), ({"p"}, {"table", "li", "div", "article", "section", "td"})):
                     if ends and (node := innermost(ends, stop)):
                         leave(node)
-            words = {w.lower() for m in NAMES.finditer(found["more"]) for w in WORDS.findall(m[1] or m[2] or m[3] or "")} if found["more"] else set()
+            words = {w.lower() for m in NAMES.finditer(attributes) for w in WORDS.findall(m[1] or m[2] or m[3] or "")} if attributes else set()
             aside = name in ASIDE and not (name == "header" and innermost({"article", "main"}, set()))
             named = words & ASIDE_NAMES if name not in {"body", "html", "article", "main"} else None
             tag.append(name)
@@ -190,10 +221,19 @@ def main_text(page: str) -> str:
         node = up[node]
     best = around.get("article", around.get("main", best))
 
+    headed, heading = set(), 0  # elements right under a heading, and sections that hold both
+    for block, *_ in blocks:
+        if heading:
+            node = block
+            while node and up[node] != up[heading]:
+                node = up[node]
+            if node:
+                headed |= {node, up[heading]} if tag[up[heading]] == "section" else {node}
+        heading = block if tag[block] in HEADINGS else 0
     kept = [False] * len(tag)
     for node in range(len(tag)):
         if node == best or kept[up[node]] and node:
-            kept[node] = not (tag[node] in {"ul", "ol", "div", "section", "table"} and dense[node] > 0.5 and node != best)
+            kept[node] = not (tag[node] in {"ul", "ol", "div", "section", "table"} and dense[node] > 0.5 and node != best and node not in headed)
         elif node and up[node] == up[best] and best and not out[node]:
             kept[node] = (score[node] >= enough or tag[node] in {"h1", "h2"} or tag[node] == "p" and size[node] >= 80 and dense[node] < 0.25)
     return "\n\n".join(text for block, _, text, _ in blocks if kept[block])

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -160,6 +161,28 @@ def test_an_article_is_kept_whole_whatever_its_length(paragraphs):
     assert main_text(page).split("\n\n") == ["Title", *body, "More", "item", "Quote.", "Short part.", "Short end."]
 
 
+def test_long_attributes_that_hold_markup_are_no_text():
+    # Invented pages.
+    data = "<p>no</p> &gt; 'x' " * 6000
+    page = f'<article><p>Before.</p><img alt="{data}"><div data-x="{data}"><p>After.</p></div></article>'
+    assert main_text(page) == "Before.\n\nAfter."
+    for part in ("<a href='", '<a "', "<a '\"", "<", "<a <", "<a b='>"):
+        begin = time.perf_counter()
+        main_text(part * 100_000)
+        assert time.perf_counter() - begin < 20
+    assert main_text("<p>one <b title='unclosed>two</b> three</p>") == "one two three"
+
+
+@pytest.mark.parametrize("sources", ["<h2>Sources</h2><ul>{}</ul>", "<section><h3>Sources</h3><ul>{}</ul></section>", "<h2>Sources</h2><div><ol>{}</ol></div>"])
+def test_link_lists_stay_under_a_heading_and_menus_go(sources):
+    # An invented page.
+    links = "".join(f"<li><a href={i}>Source number {i}</a></li>" for i in range(3))
+    page = f"""<article><h1>Title</h1><ul><li><a href=a>Home</a><li><a href=b>News</a></ul><p>First paragraph, with commas, and text.</p>
+    <p>Second paragraph, with commas, and text.</p><div><a href=c>Next</a> <a href=d>Back</a></div>{sources.format(links)}</article>"""
+    assert main_text(page).split("\n\n") == ["Title", "First paragraph, with commas, and text.", "Second paragraph, with commas, and text.",
+                                             "Sources", *(f"Source number {i}" for i in range(3))]
+
+
 @pytest.mark.parametrize("name", ["layout has-sidebar", "no-comments", "with-banner"])
 @pytest.mark.parametrize("inside", ["<article>{}</article>", "<main>{}</main>", "<h1>Title</h1>{}", "<div>{}</div>"])
 def test_a_wrapper_named_like_an_aside_keeps_its_text(name, inside):
