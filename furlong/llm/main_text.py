@@ -224,11 +224,12 @@ def main_text(page: str) -> str:
     headed, heading = set(), 0  # elements right under a heading, and sections that hold both
     for block, *_ in blocks:
         if heading:
-            node = block
+            node, path = block, {block}
             while node and up[node] != up[heading]:
                 node = up[node]
+                path.add(node)
             if node:
-                headed |= {node, up[heading]} if tag[up[heading]] == "section" else {node}
+                headed |= path | {up[heading]} if tag[up[heading]] == "section" else path
         heading = block if tag[block] in HEADINGS else 0
     kept = [False] * len(tag)
     for node in range(len(tag)):
