@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from furlong.llm.frames import files, write_rows
 from furlong.llm.tables import in_slots, join_groups, keep, slot
-from furlong.session import ship_package
+from furlong.session import fresh_path, ship_package
 
 #: Fields of a record's header line in each version of the format, between single spaces.
 FIELDS = {
@@ -30,8 +30,9 @@ def arc_records(data: bytes) -> Iterator[dict]:
     """The records of one archive's bytes, gzipped or not, beginning with the archive's own description.
 
     A record is its header line, as many bytes as the line declares, and a line break. A declared
-    length beyond the archive's end gives what there is, marked as truncated. Data that doesn't
-    begin with a version block raises ValueError.
+    length beyond the archive's end gives what there is, marked as truncated. So does a header line
+    without a length: where its record ends can't be told, so all that follows is its content.
+    Data that doesn't begin with a version block raises ValueError.
     """
     data = gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data
     at, version, archive = 0, 1, ""
@@ -45,10 +46,11 @@ def arc_records(data: bytes) -> Iterator[dict]:
         if first:
             if not line.startswith("filedesc://") or end < 0:
                 raise ValueError("an archive begins with its version block")
-            archive, version = line.split(" ")[0][11:], int(data[end + 1:end + 2] or b"1")
+            archive, version = line.split(" ")[0][11:], 2 if data[end + 1:end + 2] == b"2" else 1
         names = FIELDS[1 if first else version]
-        field = dict(zip(names, line.rsplit(" ", len(names) - 1)))
-        length = int(field["length"])
+        field = dict.fromkeys(names, "") | dict(zip(names, line.rsplit(" ", len(names) - 1)))
+        end = end if end >= 0 else len(data)
+        length = int(field["length"]) if re.fullmatch(r"[0-9]+", field["length"]) else len(data)
         body = data[end + 1:end + 1 + length]
         http, payload = b"", body
         if field["url"].startswith("http") and body.startswith(b"HTTP/"):
@@ -83,7 +85,8 @@ def converted(archives: DataFrame, order: Column, content: str = "content") -> D
                         schema = made.schema
                         yield made
 
-    records = archives.select(F.col(content)).mapInArrow(parse, RECORD)
+    # Written, so that each archive is parsed once.
+    records = keep(archives.select(F.col(content)).mapInArrow(parse, RECORD), "arc-records")
     may = (F.col("kind") == "response") & (F.col("bytes") >= LEAST_REVISIT)
     groups = keep(records.filter(may).select("digest", F.struct(order.alias("o"), "record_id", "uri", "date").alias("me"))
                   .groupBy("digest").agg(F.min("me").alias("first"), F.count("*").alias("n")).filter("n > 1"), "payloads")
@@ -101,7 +104,8 @@ def converted(archives: DataFrame, order: Column, content: str = "content") -> D
 
 
 def write_warc(records: DataFrame, folder: str) -> None:
-    """Writes records as gzipped WARC 1.1 files into a new folder. Revisits keep their HTTP header only."""
+    """Writes records as WARC 1.1 files into a new folder, each record gzipped for itself, so that
+    readers can start at any. Revisits keep their HTTP header only."""
     revisit = F.col("kind") == "revisit"
     body = F.concat("http", F.when(revisit, F.lit(b"")).otherwise(F.col("payload")))
     line = lambda name, value: F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit(""))
@@ -116,7 +120,21 @@ def write_warc(records: DataFrame, folder: str) -> None:
         line("X-Payload-Length", F.col("bytes").cast("string")),
         line("Content-Type", F.when(F.octet_length("http") > 0, "application/http; msgtype=response").otherwise(F.col("type"))),
         line("Content-Length", F.octet_length(body).cast("string")), F.lit("\r\n"))
-    write_rows(records.select(F.concat(F.encode(head, "UTF-8"), body).alias("value")), folder, "\r\n\r\n", compression="gzip")
+    value = F.concat(F.encode(head, "UTF-8"), body, F.lit(b"\r\n\r\n")).alias("value")
+    write_rows(records.select(value).mapInArrow(_members, "value binary"), folder, "\0")
+
+
+def _members(batches):
+    """Each record as a gzip member without its last byte, which is the separator that Spark's writer adds.
+
+    A member ends in its content's length, lowest byte first, so the last byte is 0 below 16 MB.
+    Longer records get an empty member after them, which ends in 0 too.
+    """
+    for batch in batches:
+        for at in range(0, batch.num_rows, 64):
+            packed = [gzip.compress(x.as_py(), 6, mtime=0) for x in batch.column(0).slice(at, 64)]
+            packed = [x[:-1] if x[-1] == 0 else x + gzip.compress(b"", mtime=0)[:-1] for x in packed]
+            yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary())], ["value"])
 
 
 def warc_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -164,3 +182,23 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
     kinds = [pa.string()] * 5 + [pa.binary()] * 2 + [pa.int64(), pa.string()]
     names = ["record_id", "kind", "uri", "date", "refers_to", "http", "payload", "bytes", "digest"]
     return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], names)
+
+
+def stored_responses(archives: DataFrame, header: str = "X-Page-Id") -> DataFrame:
+    """Converts archives whose responses carry a page's number in an HTTP header, and reads the WARC files back.
+
+    Returns a row per response: page_id, payload_bytes, payload_digest, record_type (response or
+    revisit) and refers_to, the page whose equal payload is stored in full: the smallest, or one
+    without a number if no other has it.
+    """
+    page = F.regexp_extract(F.decode("http", "UTF-8"), header + r": (-?\d+)", 1).try_cast("long")
+    folder = fresh_path(archives.sparkSession, "warc")
+    write_warc(converted(archives, F.struct(F.isnull(page), page)), folder)
+    read = keep(read_warc(archives.sparkSession, folder).filter("kind in ('response', 'revisit')").select(
+        page.alias("page_id"), F.col("bytes").alias("payload_bytes"), F.col("digest").alias("payload_digest"), F.col("kind").alias("record_type"),
+        "record_id", "refers_to"), "records")
+    revisits = read.filter("record_type = 'revisit'").withColumnRenamed("refers_to", "first")
+    firsts = keep(revisits.groupBy("first").count().join(read.select(F.col("record_id").alias("first"), F.col("page_id").alias("refers_to")), "first"), "firsts")
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return join_groups(revisits, firsts, ["first"], "count").select(columns).unionByName(
+        read.filter("record_type = 'response'").select(*columns[:4], F.lit(None).cast("long").alias("refers_to")))

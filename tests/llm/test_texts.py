@@ -3,6 +3,7 @@
 import hashlib
 import random
 import time
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from furlong.llm.benchmark_leaks import Search, distance_within, leaks
 from furlong.llm.frames import SEPARATOR, Frames, framed
 from furlong.llm.main_text import extracted, main_text
 from furlong.llm.token_files import read_tokens, write_tokens
-from furlong.llm.web_archives import converted, read_warc, write_warc
+from furlong.llm.web_archives import arc_records, converted, read_warc, stored_responses, write_warc
 from furlong.session import fresh_path
 
 ODD = [None, "", " \n", "Hello, World! it's 2024", "<|endoftext|> a<|endoftext|>b", "é́ 가각 ß İ 🙂", "x" * 9000, "word and " * 3000, "''s !'s"]
@@ -216,3 +217,35 @@ def test_archives_are_converted_and_read_back(spark):
     assert got["http://a/"]["payload"] == long and got["http://b/"]["bytes"] == len(long) and got["http://b/"]["digest"] == hashlib.sha256(long).hexdigest()
     assert got["http://c/ d"]["date"] == "2020-01-02T03:04:05Z" and got["http://f/"]["bytes"] == 0
     assert converted(archives.limit(0), F.col("uri")).count() == 0
+
+
+def test_each_warc_record_is_a_gzip_member(spark):
+    # An invented archive; the first record is over 16 MB.
+    http, bodies = b"HTTP/1.0 200 OK\r\nX-Page-Id: %s\r\n\r\n", [b"x" * (17 << 20), b"one" * 50, b"two", b"one" * 50]
+    data = arc(1, [(f"http://{i}/", http % (str(i) if i else "None").encode() + body) for i, body in enumerate(bodies)])
+    archives = spark.createDataFrame([(data,)], "content binary")
+    write_warc(converted(archives, F.col("uri")), folder := fresh_path(spark, "warc"))
+    seen = 0
+    for row in spark.read.format("binaryFile").load(folder).filter("length > 0").collect():
+        left = bytes(row["content"])
+        while left:
+            reader = zlib.decompressobj(31)
+            record = reader.decompress(left)
+            left = reader.unused_data
+            if record:
+                seen += 1
+                head, _, rest = record.partition(b"\r\n\r\n")
+                assert head.startswith(b"WARC/1.1\r\n") and len(rest) - 4 == int(head.partition(b"Content-Length: ")[2].split(b"\r\n")[0])
+    assert seen == 5
+    got = {r["page_id"]: tuple(r)[1:] for r in stored_responses(archives).collect()}
+    digest = lambda body: hashlib.sha256(body).hexdigest()
+    assert got == {None: (17 << 20, digest(bodies[0]), "response", None), 1: (150, digest(bodies[1]), "response", None),
+                   2: (3, digest(b"two"), "response", None), 3: (150, digest(bodies[1]), "revisit", 1)}
+
+
+def test_broken_header_lines_keep_what_follows():
+    data = arc(1, [("http://a/", b"HTTP/1.0 200 OK\r\n\r\nbody")]) + b"http://b/ 1.2.3.4 2020 text/html none\nrest\nof it\n"
+    *_, known, last = arc_records(data)
+    assert known["payload"] == b"body" and not known["truncated"]
+    assert (last["uri"], last["payload"], last["truncated"]) == ("http://b/", b"rest\nof it\n", True)
+    assert list(arc_records(data + b"x"))[-1]["payload"] == b"rest\nof it\nx"
