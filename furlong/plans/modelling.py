@@ -144,7 +144,7 @@ def odds_baseline(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tune_hyperparameters(spark: SparkSession, root: str) -> DataFrame:
-    """Thirty seeded random trials scored by holdout F1; every trial reported, the best flagged."""
+    """Thirty seeded random trials that compete by holdout F1; every trial reported, the best flagged."""
     train = _train(prepared(spark, root))
     out = tuning.tune(spark, train.filter(F.col("set") == "fit"), train.filter(F.col("set") == "holdout"))
     return out.select("trial", "learning_rate", "depth", "l2", "iterations", "holdout_f1", "best")

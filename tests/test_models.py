@@ -205,9 +205,13 @@ def test_tuning_reports_every_trial_and_one_best(spark, tiny):
     inputs = ["c0", "c1", "c2", "c3"]
     rows = VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
     trials = [BoostParams(iterations=6, depth=2, learning_rate=0.3, l2=1.0),
-              BoostParams(iterations=5, depth=3, learning_rate=0.1, l2=2.0)]
+              BoostParams(iterations=5, depth=3, learning_rate=0.1, l2=2.0),
+              BoostParams(iterations=8, depth=1, learning_rate=0.001, l2=2.0)]
     out = tuning.tune(spark, rows.filter("race_id % 5 != 0"), rows.filter("race_id % 5 = 0"),
-                      trials=trials, inputs=inputs).collect()
-    assert [r.trial for r in sorted(out, key=lambda r: r.trial)] == [0, 1]
-    assert sum(r.best for r in out) == 1
+                      trials=trials, inputs=inputs, shortest=0.5).collect()
+    assert [r.trial for r in sorted(out, key=lambda r: r.trial)] == [0, 1, 2]
+    assert [r.trial for r in out if r.best] == [max(out, key=lambda r: (r.holdout_f1, -r.trial)).trial]
+    # The better half of three, which is one, goes on to its whole length.
+    fitted = [r.rounds for r in sorted(out, key=lambda r: r.trial)]
+    assert sum(a != b for a, b in zip(fitted, [3, 3, 4])) == 1 and any(n == t.iterations for n, t in zip(fitted, trials))
     assert all(0.0 <= r.holdout_f1 <= 1.0 for r in out)
