@@ -79,15 +79,15 @@ def _trees(spark: SparkSession, root: str, params: BoostParams):
     return spark.sparkContext.broadcast(load_ensemble(spark, path, model.treeWeights, len(MODEL_INPUTS)))
 
 
-def fit_boosted_classifier(spark: SparkSession, root: str) -> DataFrame:
+def fit_boosted_classifier(spark: SparkSession, root: str, params: BoostParams = BASE) -> DataFrame:
     """The base classifier trained on earlier years; each test run's top-3 probability."""
-    model, _ = trained(spark, root)
+    model, _ = trained(spark, root, params)
     return positive_probability(model, _test(prepared(spark, root))).select("race_id", "horse", "p")
 
 
-def score_runners(spark: SparkSession, root: str) -> DataFrame:
+def score_runners(spark: SparkSession, root: str, params: BoostParams = BASE) -> DataFrame:
     """Probability and predicted class (p > 0.5) of each test run under the base classifier."""
-    return fit_boosted_classifier(spark, root).withColumn("predicted", (F.col("p") > 0.5).cast("int"))
+    return fit_boosted_classifier(spark, root, params).withColumn("predicted", (F.col("p") > 0.5).cast("int"))
 
 
 def calibrated(spark: SparkSession, root: str, method: str, params: BoostParams = BASE) -> DataFrame:
@@ -107,9 +107,9 @@ def calibrate_sigmoid(spark: SparkSession, root: str) -> DataFrame:
     return calibrated(spark, root, "sigmoid").select("race_id", "horse", "p")
 
 
-def feature_importance(spark: SparkSession, root: str) -> DataFrame:
+def feature_importance(spark: SparkSession, root: str, params: BoostParams = BASE) -> DataFrame:
     """The 17 source features ranked by the base model's importance (summing to 100)."""
-    model, _ = trained(spark, root)
+    model, _ = trained(spark, root, params)
     rows = importances(model)
     df = spark.createDataFrame(rows, "feature string, importance double")
     w = Window.orderBy(F.col("importance").desc(), F.col("feature").asc())

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furlong.functions import age_category, log_odds, odds_sample_weight, scaled_weight, stringify_level
+from furlong.models.ratings import strengths
 from furlong.operators import cleaning, history, races, splits, summaries
 from furlong.operators.races import race_metrics_at_k, summarize_race_metrics
 from furlong.schema import CLEAN_RUN_COLUMNS, JUMP_SURFACE
@@ -254,3 +255,8 @@ def odds_favourite_race_metrics(spark: SparkSession, root: str) -> DataFrame:
     per_race = race_metrics_at_k(r.withColumn("race_year", F.year("race_date")), ["race_id", "race_year"],
                                  [F.col("odds").asc_nulls_last(), F.col("horse_no").asc_nulls_last()])
     return summarize_race_metrics(per_race, ["race_year"]).withColumnRenamed("race_year", "year")
+
+
+def horse_jockey_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Horses and jockeys rated together by who finished ahead of whom."""
+    return strengths(clean(spark, root).select("race_id", "finish", "horse", "jockey"))
