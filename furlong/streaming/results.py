@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from furlong.operators import cleaning
 from furlong.schema import BAD_GOING, CLEAN_RUN_COLUMNS, RAW_RESULT_COLUMNS, RAW_RESULT_SCHEMA
-from furlong.streaming.common import Changelog, file_stream, run_available
+from furlong.streaming.common import Changelog, distinct_rows, file_stream, run_available
 
 
 def ingest_stream(spark: SparkSession, source: str, out: str, files_per_batch: int | None = None) -> DataFrame:
     """Append each batch's clean runs to `out/runs` and its dropped rows, with reasons, to
     `out/quarantine`. Identical rows count once across batches: the stream's de-duplication
     state remembers every row seen, in the checkpoint."""
-    raw = file_stream(spark, source, RAW_RESULT_SCHEMA, files_per_batch).select(*RAW_RESULT_COLUMNS).dropDuplicates()
+    raw = distinct_rows(file_stream(spark, source, RAW_RESULT_SCHEMA, files_per_batch).select(*RAW_RESULT_COLUMNS))
     runs = Changelog(spark, out + "/runs", [])
     quarantined = Changelog(spark, out + "/quarantine", [])
 
@@ -62,7 +62,7 @@ def horse_form_stream(spark: SparkSession, source: str, out: str, files_per_batc
 
     A batch merges its horses' partial state with their state from earlier batches and writes
     only those horses; repeated rows are dropped by the stream's de-duplication state first."""
-    raw = file_stream(spark, source, RAW_RESULT_SCHEMA, files_per_batch).select(*RAW_RESULT_COLUMNS).dropDuplicates()
+    raw = distinct_rows(file_stream(spark, source, RAW_RESULT_SCHEMA, files_per_batch).select(*RAW_RESULT_COLUMNS))
     state = Changelog(spark, out + "/form", ["horse"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:

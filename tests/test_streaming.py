@@ -13,6 +13,7 @@ from furlong.operators import cleaning, odds as od
 from furlong.plans import streams
 from furlong.sources import pages as pg
 from furlong.sources import tables
+from furlong.streaming import common
 from furlong.streaming import odds as odds_stream
 from furlong.streaming import pages as pages_stream
 from furlong.streaming import results as results_stream
@@ -61,6 +62,31 @@ def test_odds_stream_latest_over_batches(spark, root, tmp_path):
     assert diff([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) is None
 
 
+def test_batches_read_a_snapshot_and_what_follows_it(spark, root, tmp_path, monkeypatch):
+    monkeypatch.setattr(common, "SNAPSHOT_EVERY", 3)
+    src = split_table(os.path.join(root, "odds_snapshots.parquet"), str(tmp_path / "in"), 8)
+    schema, out = tables.odds_snapshots(spark, root).schema, str(tmp_path / "out")
+    got = odds_stream.odds_latest_stream(spark, src, out, schema, files_per_batch=1)
+    want = od.latest_runner_odds(od.capture_entries(tables.odds_snapshots(spark, root)))
+    assert diff([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) is None
+    state = common.Changelog(spark, out + "/latest", ["race_id", "horse_no"])
+    read = lambda before: {r[0].split("/latest")[1].rsplit("/", 1)[0] for r in state.since_snapshot(before).select(F.input_file_name()).distinct().collect()}
+    folders = read(8)
+    assert folders == {"-snapshots/after-5", "/batch=6", "/batch=7"}
+    # A snapshot that wasn't finished doesn't count.
+    os.rename(out + "/latest-snapshots/after-5/_SUCCESS", str(tmp_path / "aside"))
+    assert diff([tuple(r) for r in state.current().collect()], [tuple(r) for r in state.current(before=8).collect()]) is None
+    assert read(8) == {"-snapshots/after-2", *(f"/batch={i}" for i in range(3, 8))}
+
+
+def test_rows_that_differ_in_where_they_are_null_are_no_repeats(spark, tmp_path):
+    rows = [("a", None), (None, "a"), ("a", ""), ("a", None), (None, None)]
+    spark.createDataFrame(rows, "x string, y string").write.parquet(str(tmp_path / "in"))
+    stream = common.distinct_rows(common.file_stream(spark, str(tmp_path / "in"), spark.read.parquet(str(tmp_path / "in")).schema))
+    common.run_available(stream, lambda df, i: df.write.mode("append").parquet(str(tmp_path / "out")), str(tmp_path / "checkpoint"))
+    assert sorted(map(str, map(tuple, spark.read.parquet(str(tmp_path / "out")).collect()))) == sorted(map(str, set(rows)))
+
+
 def test_late_odds_stream_matches_batch(spark, root, tmp_path):
     src = split_table(os.path.join(root, "odds_snapshots.parquet"), str(tmp_path / "in"), 5, "received_at")
     schema = tables.odds_snapshots(spark, root).schema
