@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furlong.operators import odds as od
@@ -40,6 +40,40 @@ def odds_latest_stream(spark: SparkSession, source: str, out: str, schema, files
                       F.col("latest.win_odds").alias("win_odds"), F.size("captures_seen").cast("long").alias("captures"))
 
 
+BOARD = ["method", "race_id", "horse_no"]
+
+
+def race_board(scores: DataFrame, current: DataFrame) -> DataFrame:
+    """Scored runners beside their current odds, ranked within their race by either.
+
+    Runners without odds are scratched: they stay, without ranks, so that the others move up."""
+    order = lambda *by: F.row_number().over(Window.partitionBy("method", "race_id").orderBy(*by, "horse_no")).cast("int")
+    rows = scores.select(*BOARD, "horse", "score").join(current.select("race_id", "horse_no", "win_odds"), ["race_id", "horse_no"])
+    ranked = rows.filter("win_odds is not null").withColumns({"model_rank": order(F.desc("score")), "market_rank": order("win_odds")})
+    return ranked.unionByName(rows.filter("win_odds is null"), allowMissingColumns=True).select(*BOARD, "horse", "score", "win_odds", "model_rank", "market_rank")
+
+
+def race_board_stream(spark: SparkSession, source: str, out: str, schema, scores: DataFrame, files_per_batch: int | None = None) -> DataFrame:
+    """Keep each race's board up to date as captures arrive: a batch ranks only the races it holds."""
+    odds, board = Changelog(spark, out + "/odds", ["race_id", "horse_no"]), Changelog(spark, out + "/board", BOARD)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        entries = od.capture_entries(batch).select("race_id", "horse_no", F.struct("captured_at", "received_at", "win_odds").alias("latest"))
+        touched = entries.select("race_id").distinct()
+        old = odds.current(before=batch_id)
+        if old is not None:
+            entries = entries.unionByName(old.join(touched, "race_id", "left_semi"))
+        odds.write(entries.groupBy("race_id", "horse_no").agg(F.max("latest").alias("latest")), batch_id)
+        current = odds.batch(batch_id).select("race_id", "horse_no", F.col("latest.win_odds").alias("win_odds"))
+        board.write(race_board(scores, current), batch_id)
+
+    run_available(file_stream(spark, source, schema, files_per_batch), handle, out + "/_checkpoint")
+    held = board.current()
+    if held is None:
+        held = race_board(scores, spark.createDataFrame([], "race_id long, horse_no int, win_odds double"))
+    return held.filter("win_odds is not null")
+
+
 def late_odds_stream(spark: SparkSession, source: str, out: str, schema, delay_seconds: int = 3600,
                      files_per_batch: int | None = None) -> DataFrame:
     """Count, per capture day, the rows arriving behind a one-hour watermark on captured_at.

@@ -79,6 +79,30 @@ def test_batches_read_a_snapshot_and_what_follows_it(spark, root, tmp_path, monk
     assert read(8) == {"-snapshots/after-2", *(f"/batch={i}" for i in range(3, 8))}
 
 
+def test_the_race_board_follows_odds_in_any_order(spark, root, tmp_path):
+    schema = tables.odds_snapshots(spark, root).schema
+    scores = tables.runner_scores(spark, root)
+    latest, ties = {}, lambda r, e: (r["captured_at"], r["received_at"], e["win_odds"] is not None, e["win_odds"] or 0)
+    for r in tables.odds_snapshots(spark, root).collect():
+        for e in r["odds"]:
+            key = (int(r["race_id"]), e["horse_no"])
+            latest[key] = max(latest.get(key, ()), (*ties(r, e), e["win_odds"]))
+    races = {}
+    for r in scores.distinct().collect():
+        odds = latest.get((r["race_id"], r["horse_no"]), (None,))[-1]
+        if odds is not None:
+            races.setdefault((r["method"], r["race_id"]), []).append((r["horse_no"], r["horse"], r["score"], odds))
+    want = []
+    for key, field in races.items():
+        model, market = (sorted(field, key=by).index for by in (lambda x: (-x[2], x[0]), lambda x: (x[3], x[0])))
+        want += [(*key, *x, model(x) + 1, market(x) + 1) for x in field]
+    for order in ("received_at", "race_id"):
+        src = split_table(os.path.join(root, "odds_snapshots.parquet"), str(tmp_path / order), 4, order)
+        for _ in range(2):  # the second run finds nothing new
+            got = odds_stream.race_board_stream(spark, src, str(tmp_path / f"out-{order}"), schema, scores, files_per_batch=1)
+            assert want and diff([tuple(r) for r in got.collect()], want) is None
+
+
 def test_rows_that_differ_in_where_they_are_null_are_no_repeats(spark, tmp_path):
     rows = [("a", None), (None, "a"), ("a", ""), ("a", None), (None, None)]
     spark.createDataFrame(rows, "x string, y string").write.parquet(str(tmp_path / "in"))
