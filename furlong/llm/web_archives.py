@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 import re
 import uuid
 from collections.abc import Iterator
@@ -138,15 +139,16 @@ def _members(batches):
 
 
 def warc_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Each record's named fields, in lower case, and its block, from one file's bytes."""
-    data, at = gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data, 0
-    while at < len(data):
-        end = data.index(b"\r\n\r\n", at)
-        fields = dict(x.split(": ", 1) for x in data[at:end].decode().split("\r\n")[1:])
-        fields = {name.lower(): value for name, value in fields.items()}
-        length = int(fields["content-length"])
-        yield fields, data[end + 4:end + 4 + length]
-        at = end + 8 + length
+    """Each record's named fields, in lower case, and its block, from one file's bytes, unpacked one by one."""
+    stream = io.BytesIO(data)
+    with gzip.open(stream) if data[:2] == b"\x1f\x8b" else stream as file:
+        while file.readline():  # the version
+            fields = {}
+            while line := file.readline().rstrip(b"\r\n").decode():
+                name, value = line.split(": ", 1)
+                fields[name.lower()] = value
+            yield fields, file.read(int(fields["content-length"]))
+            file.read(4)
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
