@@ -19,7 +19,7 @@ BANDS, ROWS = 45, 7
 #: Sets are seen as bits of a vector this long while they are permuted.
 UNIVERSE = 1 << 20
 #: Documents compared with each other at a time, at most, and the bytes of their texts.
-BLOCK, BLOCK_BYTES = 512, 16 << 20
+BLOCK, BLOCK_BYTES = 512, 8 << 20
 
 
 @cache
