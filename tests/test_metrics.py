@@ -81,3 +81,11 @@ def test_ndcg_ideal_counts_at_most_k_terms(spark):
     assert r.ndcg_at_3 == pytest.approx(1.0)
     assert r.recall_at_3 == pytest.approx(3 / 5)
     assert math.isfinite(r.precision_at_3)
+
+
+def test_finishes_are_not_sent_whole_to_every_task(spark, tmp_path):
+    """A million alike runs fit in small files, but not in the memory of one process."""
+    spark.range(1000).selectExpr("id as race_id", "'h' as horse", "1 as finish").write.parquet(f"{tmp_path}/runs")
+    runs = spark.read.parquet(f"{tmp_path}/runs")
+    plan = scoring.labelled_scores(scored(spark), runs)._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
