@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from furlong.operators import races, scoring
+from furlong.plans import evaluation
 
 RACES = {1: [(0.9, 1), (0.8, 0), (0.7, 1), (0.4, 1), (0.1, 0)],
          2: [(0.6, 0), (0.5, 0), (0.3, 0), (0.2, 1)],
@@ -89,3 +90,8 @@ def test_finishes_are_not_sent_whole_to_every_task(spark, tmp_path):
     runs = spark.read.parquet(f"{tmp_path}/runs")
     plan = scoring.labelled_scores(scored(spark), runs)._jdf.queryExecution().sparkPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_precision_of_stored_scores_sends_no_table_whole(spark, data_dir):
+    plan = evaluation.precision_at_k(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
