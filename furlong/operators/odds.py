@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furlong.functions import ascii_digits, race_id_long, trimmed_double
+from furlong.session import large
 
 
 def capture_entries(snapshots: DataFrame) -> DataFrame:
@@ -146,7 +147,7 @@ def drift_vs_result(drift: DataFrame, runs: DataFrame) -> DataFrame:
     join is a plain shuffle join with keys no larger than a race's field.
     """
     finished = runs.select("race_id", "horse_no", "finish").filter(F.col("horse_no").isNotNull())
-    joined = drift.join(finished, ["race_id", "horse_no"])
+    joined = drift.join(large(finished), ["race_id", "horse_no"])
     return (joined.groupBy(drift_band().alias("band")).agg(
         F.count(F.lit(1)).alias("runners"), F.count_if(F.col("finish") <= 3).alias("top3"),
         F.avg("drift_ratio").alias("mean_drift_ratio"))
@@ -165,7 +166,7 @@ def betting_returns(scores: DataFrame, raw: DataFrame) -> DataFrame:
     outcome = (raw.select(race_id_long("race_id").alias("race_id"), "horse", F.when(odds > 0, odds).alias("odds"),
                           (ascii_digits("finish") == "1").alias("won"))
                .groupBy("race_id", "horse").agg(F.min("odds").alias("odds"), F.coalesce(F.max("won"), F.lit(False)).alias("won")))
-    backable = scores.join(outcome.filter("odds is not null"), ["race_id", "horse"])
+    backable = scores.join(large(outcome.filter("odds is not null")), ["race_id", "horse"])
 
     def picks(first: list, *keys) -> DataFrame:
         order = F.struct(*first, F.col("horse_no").isNull().alias("unnumbered"), "horse_no", "horse", "odds", "won")

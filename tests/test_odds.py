@@ -4,6 +4,7 @@ import random
 from datetime import datetime, timedelta
 
 from furlong.operators import odds as od
+from furlong.plans import odds as odds_plans
 
 
 def test_favourite_changes_across_days_matches_a_loop(spark):
@@ -43,3 +44,8 @@ def test_late_captures_match_a_loop(spark):
     late = {i for i, captured, received in rows if any(r < received and captured < c - timedelta(hours=1) for _, c, r in rows)}
     got = od.late_captures(df).collect()
     assert len(got) == len(rows) and {r.id for r in got if r.is_late} == late and 0 < len(late) < len(rows)
+
+
+def test_drift_and_results_meet_without_sending_either_whole(spark, data_dir):
+    plan = odds_plans.odds_drift_vs_result(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
