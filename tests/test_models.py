@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from furlong.models import calibration, tuning
 from furlong.models.baseline import fit_odds_baseline
 from furlong.models.encoding import ordered_target_encoding
-from furlong.models.trees import iteration_stats, load_ensemble, shapley_values, tree_outputs
+from furlong.models.trees import PathValues, iteration_stats, load_ensemble, shapley_values, tree_outputs
 from furlong.operators import splits
 
 COLS = ["a", "b", "c", "d"]
@@ -80,6 +80,17 @@ def test_contributions_equal_brute_force_shapley_values(tiny):
         assert np.allclose(phi[r], brute_shapley(ens, X[r], 4), atol=1e-9)
 
 
+def test_looked_up_contributions_equal_computed_ones(tiny):
+    _, _, ens, X, _ = tiny
+    on_cuts = X[:40].copy()
+    for f in range(4):
+        cuts = ens.threshold[ens.feature == f]
+        on_cuts[:len(cuts), f] = cuts[:40]
+    rows = np.vstack([X, on_cuts])
+    assert PathValues.fit_for(ens)
+    assert np.allclose(PathValues(ens)(rows, leaf_chunk=5), shapley_values(ens, rows), atol=1e-12)
+
+
 def test_unused_feature_gets_nothing(spark, tiny, tmp_path):
     df, _, _, X, _ = tiny
     data = VectorAssembler(inputCols=COLS + ["z"], outputCol="features").transform(
