@@ -30,6 +30,11 @@ def test_feature_sets_are_compared_and_unknown_names_refused(spark, root):
             comparisons.compare_feature_sets(spark, root, {"bad": ["going", name]}, SMALL)
 
 
+def test_training_rows_leave_the_memory_to_the_fit(spark, root):
+    """MLlib keeps its own copy of the rows; a second one would push it to disk."""
+    assert not modelling.prepared(spark, root).is_cached
+
+
 def test_later_years_change_no_earlier_row_of_a_backtest(spark, root, tmp_path):
     rows = spark.read.parquet(f"{root}/result_rows.parquet")
     rows.filter(~F.col("race_id").rlike("^202[1-9]")).write.parquet(f"{tmp_path}/result_rows.parquet")
