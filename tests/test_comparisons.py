@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from furlong.models.boosting import BoostParams
-from furlong.models.yearly import load, train_before, yearly_runs
+from furlong.models.yearly import in_own_order, load, train_before, yearly_runs
 from furlong.plans import comparisons, modelling, upcoming
 from furlong.plans.results import clean, stored_runs
 
@@ -35,6 +35,13 @@ def test_training_rows_leave_the_memory_to_the_fit(spark, root):
     assert not modelling.prepared(spark, root).is_cached
 
 
+def test_training_rows_keep_their_order_however_they_are_stored(spark):
+    rows = spark.range(50_000).selectExpr("id % 5000 as race_id", "cast(id as string) as horse", "id as _rh")
+    orders = [in_own_order(df, 50_000).rdd.glom().map(lambda part: [r["_rh"] for r in part]).collect()
+              for df in (rows.repartition(7), rows.orderBy("horse").coalesce(2))]
+    assert orders[0] == orders[1] and len(orders[0]) == 3
+
+
 def test_later_years_change_no_earlier_row_of_a_backtest(spark, root, tmp_path):
     rows = spark.read.parquet(f"{root}/result_rows.parquet")
     rows.filter(~F.col("race_id").rlike("^202[1-9]")).write.parquet(f"{tmp_path}/result_rows.parquet")
