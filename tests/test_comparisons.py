@@ -42,6 +42,16 @@ def test_training_rows_keep_their_order_however_they_are_stored(spark):
     assert orders[0] == orders[1] and len(orders[0]) == 3
 
 
+def test_tuning_rows_are_dealt_to_as_few_tasks_as_they_fill(spark, root, monkeypatch):
+    """A fit runs a job per tree level, and every task of it costs time."""
+    table, given = modelling.prepared(spark, root), []
+    monkeypatch.setattr(modelling, "prepared", lambda *_: table.repartition(8))
+    monkeypatch.setattr(modelling.tuning, "tune", lambda _, rows, holdout: given.append(rows) or spark.createDataFrame(
+        [], "trial int, learning_rate double, depth int, l2 double, iterations int, holdout_f1 double, best boolean"))
+    modelling.tune_hyperparameters(spark, root)
+    assert given[0].rdd.getNumPartitions() == 1 and given[0].count() == table.filter("split = 'train' and set = 'fit'").count()
+
+
 def test_later_years_change_no_earlier_row_of_a_backtest(spark, root, tmp_path):
     rows = spark.read.parquet(f"{root}/result_rows.parquet")
     rows.filter(~F.col("race_id").rlike("^202[1-9]")).write.parquet(f"{tmp_path}/result_rows.parquet")
