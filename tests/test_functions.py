@@ -17,6 +17,12 @@ def test_race_date_anywhere_in_text(spark):
     assert got == [date(2022, 1, 5), None, date(2017, 5, 21), date(2019, 4, 7), None, None]
 
 
+def test_race_date_is_what_a_date_pattern_reads(spark):
+    texts = ["0001年1月1日", "1582年10月10日", "2020年2月29日", "2021年2月29日", "2019年00月07日", "2019年4月123日", "x2019年4月7日 2020年1月1日", "2019-4-7", ""]
+    assert one_col(spark, texts, parse_race_date("x")) == [
+        date(1, 1, 1), date(1582, 10, 10), date(2020, 2, 29), None, None, None, date(2019, 4, 7), None, None]
+
+
 def test_whole_text_date(spark):
     got = one_col(spark, [" 2019年2月15日 ", "2019年2月15日 1回", "2019年2月30日"], parse_whole_date("x"))
     assert got == [date(2019, 2, 15), None, None]
