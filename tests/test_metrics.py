@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from furlong.operators import races, scoring
 from furlong.plans import evaluation
@@ -95,3 +96,9 @@ def test_finishes_are_not_sent_whole_to_every_task(spark, tmp_path):
 def test_precision_of_stored_scores_sends_no_table_whole(spark, data_dir):
     plan = evaluation.precision_at_k(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().sparkPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_race_means_do_not_depend_on_the_order_of_races(spark):
+    per_race = spark.range(3000).selectExpr("1 as one", "id", "id % 4 as hits", "3 + id % 11 as positives", "(id % 4) / 7D as dcg", "2.13D as ideal_dcg")
+    up, down = (races.summarize_race_metrics(per_race.coalesce(1).sortWithinPartitions(order), ["one"]).first() for order in (F.col("id"), F.hash("id")))
+    assert up == down
